@@ -12,6 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rotolake.plans import forecasts as fc
+from rotolake.plans import history as hi
+from rotolake.plans import identity as ident
+from rotolake.plans import quality as qa
+from rotolake.plans import roles
+from rotolake.plans import rosters as ro
+from rotolake.plans import spending as sp
 from rotolake.plans import standings as st
 from rotolake.sources.tables import Tables
 
@@ -74,3 +80,157 @@ def consensus_pitch_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def consensus_overall_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.consensus_ranks(overall_standings(spark, tables_dir), "rank", st.PIT_SOURCES)
+
+
+def unprojected_roster_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return roles.unprojected_roster_players(
+        st.active_roster(t.rosters, t.player_ids),
+        fc.current_forecasts(t.bat_projections), fc.current_forecasts(t.pit_projections))
+
+
+def reliever_reclassification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return roles.reclassify_relievers(t.rosters, t.player_ids,
+                                      fc.current_forecasts(t.pit_projections))
+
+
+def owner_spend_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sp.owner_spend_current(reliever_reclassification(spark, tables_dir))
+
+
+# -- keepers and roster history ----------------------------------------------
+
+def keeper_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ro.keeper_history(t.keeper_files, t.legacy_keepers)
+
+
+def historical_rosters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ro.historical_rosters(t.auction_results, t.keeper_files, t.legacy_keepers)
+
+
+def clean_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ro.clean_auction_results(t.auction_results).select(*ro.ROSTER_COLUMNS)
+
+
+def team_identity_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ro.team_identity_history(Tables(spark, tables_dir).keeper_files)
+
+
+def keeper_rollover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ro.keeper_rollover(Tables(spark, tables_dir).rosters)
+
+
+def auction_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return qa.auction_quality_report(Tables(spark, tables_dir).auction_results)
+
+
+# -- spending ----------------------------------------------------------------
+
+def big_spend_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sp.big_spend_profile(historical_rosters(spark, tables_dir))
+
+
+def league_spend_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sp.league_spend_split(historical_rosters(spark, tables_dir))
+
+
+def league_spend_split_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sp.league_spend_split_percent(league_spend_split(spark, tables_dir))
+
+
+def owner_spend_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sp.owner_spend_history(historical_rosters(spark, tables_dir))
+
+
+def reliever_spend_vs_result(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sp.reliever_spend_vs_result(historical_rosters(spark, tables_dir),
+                                       standings_history(spark, tables_dir))
+
+
+def reliever_production(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return sp.reliever_production(historical_rosters(spark, tables_dir), t.player_ids,
+                                  t.pitching_actuals)
+
+
+def priciest_relievers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sp.priciest_relievers(historical_rosters(spark, tables_dir))
+
+
+def reliever_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sp.reliever_market(historical_rosters(spark, tables_dir))
+
+
+def cross_league_player_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sp.cross_league_player_prices(clean_purchases(spark, tables_dir))
+
+
+def approx_salary_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sp.approx_salary_quantiles(historical_rosters(spark, tables_dir))
+
+
+def approx_distinct_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sp.approx_distinct_players(historical_rosters(spark, tables_dir))
+
+
+def most_bought_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sp.most_bought_players(clean_purchases(spark, tables_dir))
+
+
+# -- standings history -------------------------------------------------------
+
+def standings_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hi.standings_history(Tables(spark, tables_dir).team_standings)
+
+
+def standings_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hi.standings_wide(standings_history(spark, tables_dir))
+
+
+def multi_league_standings_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hi.recomputed_points(standings_history(spark, tables_dir))
+
+
+def season_total_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hi.season_total_points(standings_history(spark, tables_dir))
+
+
+# -- identity ----------------------------------------------------------------
+
+def player_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ident.player_master(t.player_ids, t.rosters)
+
+
+def name_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ident.name_duplicates(Tables(spark, tables_dir).player_ids)
+
+
+def player_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ident.player_links(Tables(spark, tables_dir).player_ids)
+
+
+def player_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ident.player_age(Tables(spark, tables_dir).player_ids)
+
+
+def unmatched_roster_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ident.unmatched_roster_ids(t.rosters, t.auction_results, t.player_ids)
+
+
+def prospect_id_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ident.prospect_id_map(Tables(spark, tables_dir).prospects)
+
+
+def prospect_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ident.prospect_board(t.prospects, t.player_ids, t.rosters)
+
+
+def pitching_actual_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ident.pitching_actual_lines(Tables(spark, tables_dir).pitching_actuals)
