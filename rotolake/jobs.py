@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rotolake.plans import boards as bd
 from rotolake.plans import forecasts as fc
 from rotolake.plans import history as hi
 from rotolake.plans import identity as ident
@@ -19,6 +20,7 @@ from rotolake.plans import roles
 from rotolake.plans import rosters as ro
 from rotolake.plans import spending as sp
 from rotolake.plans import standings as st
+from rotolake.plans import valuation as va
 from rotolake.sources.tables import Tables
 
 
@@ -234,3 +236,94 @@ def prospect_board(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pitching_actual_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ident.pitching_actual_lines(Tables(spark, tables_dir).pitching_actuals)
+
+
+# -- valuations --------------------------------------------------------------
+
+def valuation_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return va.valuation_ingest(Tables(spark, tables_dir).valuation_payloads)
+
+
+def valuation_fetch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return va.valuation_fetch_audit(Tables(spark, tables_dir).valuation_payloads)
+
+
+def value_summary_with_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return va.value_summary_with_history(valuation_ingest(spark, tables_dir))
+
+
+def value_vs_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return va.value_vs_market(valuation_ingest(spark, tables_dir))
+
+
+def split_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return va.split_sensitivity(valuation_ingest(spark, tables_dir))
+
+
+def auction_surplus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return va.auction_surplus(valuation_ingest(spark, tables_dir), t.player_ids,
+                              clean_purchases(spark, tables_dir))
+
+
+def keeper_surplus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return va.keeper_surplus(valuation_ingest(spark, tables_dir), t.player_ids,
+                             keeper_history(spark, tables_dir))
+
+
+# -- expert sheets and boards ------------------------------------------------
+
+def rank_sheet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from rotolake.sources.sheets import rank_rows
+    return rank_rows(Tables(spark, tables_dir).rank_sheets).select(
+        "sheet_id", "player_name", "expert_rank", "injury_risk", "blurb", "stuff_plus",
+        "location_plus", "pitching_plus", "dollars")
+
+
+def resolve_player_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return bd.resolve_player_ids(t.rank_sheets, t.player_ids)
+
+
+def pitcher_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return bd.pitcher_board(resolve_player_ids(spark, tables_dir), t.player_ids, t.rosters)
+
+
+def free_agent_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bd.free_agent_screen(pitcher_board(spark, tables_dir)).select(
+        "league_id", "sheet_id", "expert_rank", "mlb_id", "name", "age", "stuff_plus",
+        "location_plus", "pitching_plus")
+
+
+def board_range_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bd.pitcher_board_range(pitcher_board(spark, tables_dir)).select(
+        "league_id", "sheet_id", "expert_rank", "mlb_id", "age", "stuff_plus")
+
+
+def pitcher_board_with_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return bd.pitcher_board_with_values(
+        pitcher_board(spark, tables_dir), t.player_ids,
+        value_summary_with_history(spark, tables_dir)).select(
+        "league_id", "sheet_id", "expert_rank", "mlb_id", "owner", "dollars_mean",
+        "dollars_sd", "dollars_n", "x2023_ytd")
+
+
+def batter_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return bd.batter_board(fc.current_forecasts(t.bat_projections),
+                           valuation_ingest(spark, tables_dir), t.player_ids, t.rosters)
+
+
+def board_facet_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bd.board_facet_filter(batter_board(spark, tables_dir))
+
+
+def board_text_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bd.board_text_search(batter_board(spark, tables_dir))
+
+
+def board_sorted_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bd.board_sorted_page(batter_board(spark, tables_dir))

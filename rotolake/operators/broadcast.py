@@ -1,0 +1,35 @@
+"""Broadcasts behind a size check.
+
+A broadcast is only safe when the broadcast side has a proven bound.  These
+helpers count the candidate side first (one small job) and broadcast it only
+within the bound, falling back to a shuffle-based plan beyond it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 200_000
+
+
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (reads at most one row past it)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """``df`` hinted for broadcast when it has at most ``max_rows`` rows, else unchanged."""
+    return F.broadcast(df) if fits(df, max_rows) else df
+
+
+def expand_per_key(keys: DataFrame, items: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """Every item once per key (for per-league boards that list every ranked player).
+
+    The result is by definition ``|keys| x |items|`` rows.  The item list is
+    replicated to every task when it is within ``max_rows``; beyond that both
+    sides stay partitioned and Spark pairs them block by block.
+    """
+    if fits(items, max_rows):
+        return keys.join(F.broadcast(items), how="cross")
+    return keys.crossJoin(items)
