@@ -103,12 +103,12 @@ def owner_spend_current(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- keepers and roster history ----------------------------------------------
 
-def keeper_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def keeper_history_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return ro.keeper_history(t.keeper_files, t.legacy_keepers)
 
 
-def historical_rosters(spark: SparkSession, tables_dir: str) -> DataFrame:
+def historical_rosters_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return ro.historical_rosters(t.auction_results, t.keeper_files, t.legacy_keepers)
 
@@ -133,11 +133,11 @@ def auction_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- spending ----------------------------------------------------------------
 
 def big_spend_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sp.big_spend_profile(historical_rosters(spark, tables_dir))
+    return sp.big_spend_profile(historical_rosters_build(spark, tables_dir))
 
 
 def league_spend_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sp.league_spend_split(historical_rosters(spark, tables_dir))
+    return sp.league_spend_split(historical_rosters_build(spark, tables_dir))
 
 
 def league_spend_split_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,26 +145,26 @@ def league_spend_split_percent(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def owner_spend_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sp.owner_spend_history(historical_rosters(spark, tables_dir))
+    return sp.owner_spend_history(historical_rosters_build(spark, tables_dir))
 
 
 def reliever_spend_vs_result(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sp.reliever_spend_vs_result(historical_rosters(spark, tables_dir),
-                                       standings_history(spark, tables_dir))
+    return sp.reliever_spend_vs_result(historical_rosters_build(spark, tables_dir),
+                                       standings_history_load(spark, tables_dir))
 
 
 def reliever_production(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return sp.reliever_production(historical_rosters(spark, tables_dir), t.player_ids,
+    return sp.reliever_production(historical_rosters_build(spark, tables_dir), t.player_ids,
                                   t.pitching_actuals)
 
 
 def priciest_relievers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sp.priciest_relievers(historical_rosters(spark, tables_dir))
+    return sp.priciest_relievers(historical_rosters_build(spark, tables_dir))
 
 
 def reliever_market(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sp.reliever_market(historical_rosters(spark, tables_dir))
+    return sp.reliever_market(historical_rosters_build(spark, tables_dir))
 
 
 def cross_league_player_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,11 +172,11 @@ def cross_league_player_prices(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def approx_salary_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sp.approx_salary_quantiles(historical_rosters(spark, tables_dir))
+    return sp.approx_salary_quantiles(historical_rosters_build(spark, tables_dir))
 
 
 def approx_distinct_players(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sp.approx_distinct_players(historical_rosters(spark, tables_dir))
+    return sp.approx_distinct_players(historical_rosters_build(spark, tables_dir))
 
 
 def most_bought_players(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,20 +185,20 @@ def most_bought_players(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- standings history -------------------------------------------------------
 
-def standings_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def standings_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hi.standings_history(Tables(spark, tables_dir).team_standings)
 
 
 def standings_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hi.standings_wide(standings_history(spark, tables_dir))
+    return hi.standings_wide(standings_history_load(spark, tables_dir))
 
 
 def multi_league_standings_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hi.recomputed_points(standings_history(spark, tables_dir))
+    return hi.recomputed_points(standings_history_load(spark, tables_dir))
 
 
 def season_total_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hi.season_total_points(standings_history(spark, tables_dir))
+    return hi.season_total_points(standings_history_load(spark, tables_dir))
 
 
 # -- identity ----------------------------------------------------------------
@@ -269,7 +269,7 @@ def auction_surplus(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keeper_surplus(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return va.keeper_surplus(valuation_ingest(spark, tables_dir), t.player_ids,
-                             keeper_history(spark, tables_dir))
+                             keeper_history_build(spark, tables_dir))
 
 
 # -- expert sheets and boards ------------------------------------------------
