@@ -18,3 +18,18 @@ def test_job_matches_reference_sql(spark, name, scale):
     tables_dir = tables(scale)
     df = getattr(jobs, name)(spark, tables_dir)
     assert_matches_sql(df, reference_sql(name), tables_dir, f"{name}@{scale}")
+
+
+VALUATION_JOBS = ["valuation_ingest", "valuation_fetch_audit", "value_vs_market",
+                  "value_summary_with_history", "split_sensitivity", "auction_surplus",
+                  "keeper_surplus", "batter_board", "board_facet_filter", "board_text_search",
+                  "board_sorted_page"]
+
+
+@pytest.mark.parametrize("name", VALUATION_JOBS)
+def test_valuation_job_matches_reference_sql_at_scale(spark, name):
+    """The smaller table sets hold few valuation settings; sf0.1 has them all."""
+    tables_dir = tables("sf0.1")
+    df = getattr(jobs, name)(spark, tables_dir)
+    assert df.count() > 0 or name in ("board_facet_filter",)
+    assert_matches_sql(df, reference_sql(name), tables_dir, f"{name}@sf0.1")
