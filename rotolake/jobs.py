@@ -10,6 +10,7 @@ batting split, the as-of date) have keyword defaults.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rotolake.plans import boards as bd
 from rotolake.plans import forecasts as fc
@@ -21,29 +22,67 @@ from rotolake.plans import rosters as ro
 from rotolake.plans import spending as sp
 from rotolake.plans import standings as st
 from rotolake.plans import valuation as va
+from rotolake.plans import landing
+from rotolake.session import work_dir
 from rotolake.sources.tables import Tables
 
 
 # -- forecasts ---------------------------------------------------------------
 
+def _history(t: Tables) -> DataFrame:
+    return ro.historical_rosters(t.auction_results, t.keeper_files, t.legacy_keepers)
+
+
+def _purchases(t: Tables) -> DataFrame:
+    return ro.clean_auction_results(t.auction_results).select(*ro.ROSTER_COLUMNS)
+
+
+def _keepers(t: Tables) -> DataFrame:
+    return ro.keeper_history(t.keeper_files, t.legacy_keepers)
+
+
+def _values(t: Tables) -> DataFrame:
+    return va.valuation_ingest(t.valuation_payloads)
+
+
+def _standings_history(t: Tables) -> DataFrame:
+    return hi.standings_history(t.team_standings)
+
+
 def forecast_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lands current forecasts (upsert, per-source CSV, snapshot) and returns them."""
     t = Tables(spark, tables_dir)
-    return fc.forecast_ingest(t.bat_projections, t.pit_projections)
+    out = landing.land_forecasts(spark, t.bat_projections, t.pit_projections,
+                                 work_dir(spark, "forecast_ingest"))
+    return spark.read.parquet(out["forecasts"]).select(
+        "stats_type", *fc.COMMON, *fc.INGEST_STATS)
+
+
+def forecast_source_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exports current forecasts as per-source CSV folders and reads them back."""
+    t = Tables(spark, tables_dir)
+    out = landing.land_forecasts(spark, t.bat_projections, t.pit_projections,
+                                 work_dir(spark, "forecast_source_partitions"))
+    return landing.read_forecast_csv(spark, out["csv"]).select(
+        "stats_type", "projection_source", "fangraphs_id", "player_name", "pulled_at")
 
 
 def projection_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return fc.projection_rates(fc.current_forecasts(t.bat_projections))
+    return fc.projection_rates(fc.current_forecasts(
+        t.bat_projections, ["player_name", "PA", "G", "AB", "H", "R", "HR", "RBI", "SB"]))
 
 
 def category_stat_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return fc.pitching_category_lines(fc.current_forecasts(t.pit_projections))
+    return fc.pitching_category_lines(fc.current_forecasts(
+        t.pit_projections, ["player_name", "IP", "W", "SO", "SV", "HLD", "ERA", "WHIP"]))
 
 
 def projection_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return fc.projection_disagreement(fc.current_forecasts(t.bat_projections))
+    return fc.projection_disagreement(fc.current_forecasts(
+        t.bat_projections, ["player_name", "PA", "wRC_plus"]))
 
 
 # -- projected standings -----------------------------------------------------
@@ -56,13 +95,13 @@ def active_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
 def batting_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return st.batting_standings(st.active_roster(t.rosters, t.player_ids),
-                                fc.current_forecasts(t.bat_projections))
+                                fc.current_forecasts(t.bat_projections, st.BAT_TOTALS))
 
 
 def pitching_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return st.pitching_standings(st.active_roster(t.rosters, t.player_ids),
-                                 fc.current_forecasts(t.pit_projections))
+                                 fc.current_forecasts(t.pit_projections, st.PIT_TOTALS))
 
 
 def overall_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,13 +127,13 @@ def unprojected_roster_players(spark: SparkSession, tables_dir: str) -> DataFram
     t = Tables(spark, tables_dir)
     return roles.unprojected_roster_players(
         st.active_roster(t.rosters, t.player_ids),
-        fc.current_forecasts(t.bat_projections), fc.current_forecasts(t.pit_projections))
+        fc.current_forecasts(t.bat_projections, []), fc.current_forecasts(t.pit_projections, []))
 
 
 def reliever_reclassification(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return roles.reclassify_relievers(t.rosters, t.player_ids,
-                                      fc.current_forecasts(t.pit_projections))
+                                      fc.current_forecasts(t.pit_projections, ["GS"]))
 
 
 def owner_spend_current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,18 +143,19 @@ def owner_spend_current(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- keepers and roster history ----------------------------------------------
 
 def keeper_history_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lands the keeper table (by season), its quarantine and archive; returns the table."""
     t = Tables(spark, tables_dir)
-    return ro.keeper_history(t.keeper_files, t.legacy_keepers)
+    out = landing.land_keepers(spark, t.keeper_files, t.legacy_keepers,
+                               work_dir(spark, "keeper_history_build"))
+    return landing.read_keepers(spark, out["keepers"])
 
 
 def historical_rosters_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lands the roster table (upsert by league, season, player) and returns it."""
     t = Tables(spark, tables_dir)
-    return ro.historical_rosters(t.auction_results, t.keeper_files, t.legacy_keepers)
-
-
-def clean_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = Tables(spark, tables_dir)
-    return ro.clean_auction_results(t.auction_results).select(*ro.ROSTER_COLUMNS)
+    out = landing.land_rosters(spark, t.auction_results, t.keeper_files, t.legacy_keepers,
+                               work_dir(spark, "historical_rosters_build"))
+    return landing.read_rosters(spark, out["rosters"])
 
 
 def team_identity_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,17 +167,20 @@ def keeper_rollover(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def auction_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return qa.auction_quality_report(Tables(spark, tables_dir).auction_results)
+    """Writes the quarantine of repeated, superseded and flawed purchases; returns the counts."""
+    t = Tables(spark, tables_dir)
+    landing.land_auction_quarantine(t.auction_results, work_dir(spark, "auction_quality_report"))
+    return qa.auction_quality_report(t.auction_results)
 
 
 # -- spending ----------------------------------------------------------------
 
 def big_spend_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sp.big_spend_profile(historical_rosters_build(spark, tables_dir))
+    return sp.big_spend_profile(_history(Tables(spark, tables_dir)))
 
 
 def league_spend_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sp.league_spend_split(historical_rosters_build(spark, tables_dir))
+    return sp.league_spend_split(_history(Tables(spark, tables_dir)))
 
 
 def league_spend_split_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -145,60 +188,65 @@ def league_spend_split_percent(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def owner_spend_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sp.owner_spend_history(historical_rosters_build(spark, tables_dir))
+    return sp.owner_spend_history(_history(Tables(spark, tables_dir)))
 
 
 def reliever_spend_vs_result(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sp.reliever_spend_vs_result(historical_rosters_build(spark, tables_dir),
-                                       standings_history_load(spark, tables_dir))
+    return sp.reliever_spend_vs_result(_history(Tables(spark, tables_dir)),
+                                       _standings_history(Tables(spark, tables_dir)))
 
 
 def reliever_production(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return sp.reliever_production(historical_rosters_build(spark, tables_dir), t.player_ids,
+    return sp.reliever_production(_history(Tables(spark, tables_dir)), t.player_ids,
                                   t.pitching_actuals)
 
 
 def priciest_relievers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sp.priciest_relievers(historical_rosters_build(spark, tables_dir))
+    return sp.priciest_relievers(_history(Tables(spark, tables_dir)))
 
 
 def reliever_market(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sp.reliever_market(historical_rosters_build(spark, tables_dir))
+    return sp.reliever_market(_history(Tables(spark, tables_dir)))
 
 
 def cross_league_player_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sp.cross_league_player_prices(clean_purchases(spark, tables_dir))
+    return sp.cross_league_player_prices(_purchases(Tables(spark, tables_dir)))
 
 
 def approx_salary_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sp.approx_salary_quantiles(historical_rosters_build(spark, tables_dir))
+    return sp.approx_salary_quantiles(_history(Tables(spark, tables_dir)))
 
 
 def approx_distinct_players(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sp.approx_distinct_players(historical_rosters_build(spark, tables_dir))
+    return sp.approx_distinct_players(_history(Tables(spark, tables_dir)))
 
 
 def most_bought_players(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sp.most_bought_players(clean_purchases(spark, tables_dir))
+    return sp.most_bought_players(_purchases(Tables(spark, tables_dir)))
 
 
 # -- standings history -------------------------------------------------------
 
 def standings_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hi.standings_history(Tables(spark, tables_dir).team_standings)
+    """Lands standings long (by season) and wide; returns the long table."""
+    t = Tables(spark, tables_dir)
+    out = landing.land_standings(spark, t.team_standings, work_dir(spark, "standings_history_load"))
+    return spark.read.parquet(out["standings"]).select(
+        "league_id", F.col("season").cast("int"), "cbs_team_name", "stat_type", "value",
+        "stat_rank", "scraped_at")
 
 
 def standings_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hi.standings_wide(standings_history_load(spark, tables_dir))
+    return hi.standings_wide(_standings_history(Tables(spark, tables_dir)))
 
 
 def multi_league_standings_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hi.recomputed_points(standings_history_load(spark, tables_dir))
+    return hi.recomputed_points(_standings_history(Tables(spark, tables_dir)))
 
 
 def season_total_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hi.season_total_points(standings_history_load(spark, tables_dir))
+    return hi.season_total_points(_standings_history(Tables(spark, tables_dir)))
 
 
 # -- identity ----------------------------------------------------------------
@@ -241,7 +289,12 @@ def pitching_actual_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- valuations --------------------------------------------------------------
 
 def valuation_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return va.valuation_ingest(Tables(spark, tables_dir).valuation_payloads)
+    """Lands valuations by source (quarantining failures); returns the valuation rows."""
+    t = Tables(spark, tables_dir)
+    out = landing.land_valuations(spark, t.valuation_payloads, work_dir(spark, "valuation_ingest"))
+    return spark.read.parquet(out["valuations"]).select(
+        *[F.col(c).cast("string").alias(c) if c == "projection_source" else F.col(c)
+          for c in va.VALUE_COLUMNS])
 
 
 def valuation_fetch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,27 +302,27 @@ def valuation_fetch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def value_summary_with_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return va.value_summary_with_history(valuation_ingest(spark, tables_dir))
+    return va.value_summary_with_history(_values(Tables(spark, tables_dir)))
 
 
 def value_vs_market(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return va.value_vs_market(valuation_ingest(spark, tables_dir))
+    return va.value_vs_market(_values(Tables(spark, tables_dir)))
 
 
 def split_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return va.split_sensitivity(valuation_ingest(spark, tables_dir))
+    return va.split_sensitivity(_values(Tables(spark, tables_dir)))
 
 
 def auction_surplus(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return va.auction_surplus(valuation_ingest(spark, tables_dir), t.player_ids,
-                              clean_purchases(spark, tables_dir))
+    return va.auction_surplus(_values(Tables(spark, tables_dir)), t.player_ids,
+                              _purchases(Tables(spark, tables_dir)))
 
 
 def keeper_surplus(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return va.keeper_surplus(valuation_ingest(spark, tables_dir), t.player_ids,
-                             keeper_history_build(spark, tables_dir))
+    return va.keeper_surplus(_values(Tables(spark, tables_dir)), t.player_ids,
+                             _keepers(Tables(spark, tables_dir)))
 
 
 # -- expert sheets and boards ------------------------------------------------
@@ -313,8 +366,9 @@ def pitcher_board_with_values(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def batter_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return bd.batter_board(fc.current_forecasts(t.bat_projections),
-                           valuation_ingest(spark, tables_dir), t.player_ids, t.rosters)
+    return bd.batter_board(fc.current_forecasts(t.bat_projections,
+                                                ["player_name", *bd.BOARD_STATS, "OBP"]),
+                           _values(Tables(spark, tables_dir)), t.player_ids, t.rosters)
 
 
 def board_facet_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -327,3 +381,24 @@ def board_text_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def board_sorted_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bd.board_sorted_page(batter_board(spark, tables_dir))
+
+
+def projected_standings_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes batting, pitching, per-league and consensus standings; returns the standings."""
+    t = Tables(spark, tables_dir)
+    out = landing.publish_projected_standings(
+        spark, st.active_roster(t.rosters, t.player_ids),
+        fc.current_forecasts(t.bat_projections, st.BAT_TOTALS),
+        fc.current_forecasts(t.pit_projections, st.PIT_TOTALS),
+        work_dir(spark, "projected_standings_refresh"))
+    return spark.read.parquet(out["standings"]).select(
+        F.col("league_id").cast("bigint"), "projection_source", "cbs_team_name", "bat_points",
+        "pitch_points", "total_points", "bat_rank", "pitch_rank", "rank")
+
+
+def expert_rank_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the resolved expert ranks (sorted CSV export and table); returns them."""
+    t = Tables(spark, tables_dir)
+    out = landing.export_expert_ranks(spark, t.rank_sheets, t.player_ids,
+                                      work_dir(spark, "expert_rank_resolution"))
+    return spark.read.parquet(out["expert_ranks"])

@@ -21,8 +21,16 @@ INGEST_STATS = ["G", "PA", "AB", "H", "BB", "HBP", "SF", "R", "HR", "RBI", "SB",
                 "wRC_plus", "IP", "GS", "W", "ER", "SO", "SV", "HLD", "ERA", "WHIP"]
 
 
-def current_forecasts(pulls: DataFrame) -> DataFrame:
-    """One row per (projection_source, fangraphs_id): the latest pull, all columns."""
+def current_forecasts(pulls: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per (projection_source, fangraphs_id): the latest pull.
+
+    ``columns`` limits the carried columns to those a job needs, so the scan
+    reads only them (the latest-row aggregate would otherwise keep them all).
+    """
+    if columns is not None:
+        keep = [*FORECAST_KEYS, "pulled_at", *[c for c in columns
+                                               if c not in FORECAST_KEYS and c != "pulled_at"]]
+        pulls = pulls.select(*keep)
     return latest_per_key(pulls, FORECAST_KEYS, ["pulled_at"])
 
 

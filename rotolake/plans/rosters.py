@@ -20,6 +20,10 @@ ROSTER_KEYS = ["league_id", "season", "cbs_id"]
 KEEPER_COLUMNS = ["league_id", "season", "draft_type", "cbs_id", "cbs_player_name",
                   "cbs_team_name", "cbs_team_id", "primary_position", "salary",
                   "contract_year"]
+KEEPER_SCHEMA = (
+    "league_id bigint, season int, draft_type string, cbs_id string, cbs_player_name string, "
+    "cbs_team_name string, cbs_team_id string, primary_position string, salary int, "
+    "contract_year int")
 ROSTER_COLUMNS = ["league_id", "season", "draft_type", "cbs_id", "cbs_player_name",
                   "cbs_team_name", "primary_position", "salary", "contract_year"]
 CURRENT_SEASON = 2024
