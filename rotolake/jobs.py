@@ -402,3 +402,47 @@ def expert_rank_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = landing.export_expert_ranks(spark, t.rank_sheets, t.player_ids,
                                       work_dir(spark, "expert_rank_resolution"))
     return spark.read.parquet(out["expert_ranks"])
+
+
+# -- streaming ingests -------------------------------------------------------
+
+def forecast_stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams batting forecast pulls into the current-forecast table; returns the table."""
+    from rotolake.streaming import streams
+    from rotolake.sources.sinks import read_versioned
+
+    work = work_dir(spark, "forecast_stream_latest")
+    pulls = streams.table_stream(spark, tables_dir, "bat_projections")
+    streams.forecast_stream(spark, pulls, f"{work}/current", f"{work}/checkpoint") \
+        .awaitTermination()
+    current = read_versioned(spark, f"{work}/current")
+    return current.select("projection_source", "fangraphs_id", "player_name", "pulled_at",
+                          "PA", "R", "HR", "RBI", "SB", "OBP")
+
+
+def auction_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams purchases into the roster table (repeats once, corrections applied)."""
+    from rotolake.streaming import streams
+    from rotolake.sources.sinks import read_versioned
+
+    work = work_dir(spark, "auction_stream_upsert")
+    purchases = streams.table_stream(spark, tables_dir, "auction_results")
+    streams.auction_stream(spark, purchases, f"{work}/rosters", f"{work}/checkpoint") \
+        .awaitTermination()
+    table = read_versioned(spark, f"{work}/rosters")
+    return table.select("league_id", F.col("season").cast("int"), "cbs_id", "cbs_team_name",
+                        "primary_position", "salary", "recorded_at")
+
+
+def keeper_file_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streams landed keeper documents into the keeper table; returns the keeper rows."""
+    from rotolake.streaming import streams
+
+    work = work_dir(spark, "keeper_file_stream_ingest")
+    files = streams.table_stream(spark, tables_dir, "keeper_files")
+    streams.keeper_stream(spark, files, f"{work}/keepers", f"{work}/quarantine",
+                          f"{work}/checkpoint").awaitTermination()
+    rows = streams.read_keeper_stream_table(spark, f"{work}/keepers")
+    return rows.select(F.col("league_id").cast("bigint"), F.col("season").cast("int"), "cbs_id",
+                       "cbs_player_name", "cbs_team_name", "cbs_team_id", "primary_position",
+                       "salary")
