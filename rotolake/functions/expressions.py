@@ -49,7 +49,10 @@ def safe_divide(numerator: Column | str, denominator: Column | str) -> Column:
 def cast_id_text(c: Column | str) -> Column:
     """Provider IDs as text: numbers lose any ``.0`` and never print in E-notation."""
     c = _col(c)
-    return F.regexp_replace(F.trim(c.cast("string")), r"\.0+$", "")
+    number = c.try_cast("decimal(38,6)")
+    whole = number.isNotNull() & (number == F.floor(number))
+    return F.when(whole, number.cast("decimal(38,0)").cast("string")) \
+        .otherwise(F.trim(c.cast("string")))
 
 
 def _latin_fold_table() -> tuple[str, str]:

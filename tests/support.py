@@ -65,3 +65,12 @@ def assert_matches_sql(df: DataFrame, sql: str, tables_dir: str, what: str = "")
     expected = [tuple(_norm(v) for v in r) for r in result.fetchall()]
     assert set(names) == set(df.columns), f"{what}: columns {df.columns} vs oracle {names}"
     assert_same_rows(rows_of(df, names), expected, what)
+
+
+def table(spark, name: str, rows: list[dict]):
+    """A small input table with the declared schema of ``name``; absent fields are null."""
+    from rotolake.sources.tables import declared_schema
+
+    schema = declared_schema(name)
+    return spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows],
+                                 schema)
