@@ -30,16 +30,18 @@ from rotolake.sources.tables import declared_schema
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` landing in ``tables_dir``.
+    """Stream the Parquet files of table ``name`` as they land, under its declared schema.
 
-    Files named ``<name>*.parquet`` are picked up as they appear, under the
-    table's declared schema.
+    Files land either in a folder ``<tables_dir>/<name>/`` or directly in
+    ``tables_dir`` as ``<name>*.parquet``.
     """
-    reader = spark.readStream.schema(declared_schema(name)) \
-        .option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(declared_schema(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    folder = f"{tables_dir.rstrip('/')}/{name}"
+    if sinks.path_exists(spark, folder) and not folder.endswith(".parquet"):
+        return reader.parquet(folder)
+    return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(tables_dir)
 
 
 def _latest_state(stream: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
