@@ -17,6 +17,7 @@ from rotolake.plans import forecasts as fc
 from rotolake.plans import history as hi
 from rotolake.plans import identity as ident
 from rotolake.plans import quality as qa
+from rotolake.plans import reports as rp
 from rotolake.plans import roles
 from rotolake.plans import rosters as ro
 from rotolake.plans import spending as sp
@@ -24,6 +25,7 @@ from rotolake.plans import standings as st
 from rotolake.plans import valuation as va
 from rotolake.plans import landing
 from rotolake.session import work_dir
+from rotolake.sources.sinks import write_by_key
 from rotolake.sources.tables import Tables
 
 
@@ -282,6 +284,11 @@ def prospect_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ident.prospect_board(t.prospects, t.player_ids, t.rosters)
 
 
+def player_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ident.player_identity_clusters(t.player_ids, t.prospects)
+
+
 def pitching_actual_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ident.pitching_actual_lines(Tables(spark, tables_dir).pitching_actuals)
 
@@ -446,3 +453,29 @@ def keeper_file_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame
     return rows.select(F.col("league_id").cast("bigint"), F.col("season").cast("int"), "cbs_id",
                        "cbs_player_name", "cbs_team_name", "cbs_team_id", "primary_position",
                        "salary")
+
+
+# -- reports -----------------------------------------------------------------
+
+def pitcher_board_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Builds the per-league pitcher board with dollars and links, written by league."""
+    t = Tables(spark, tables_dir)
+    board = rp.pitcher_board_build(pitcher_board(spark, tables_dir), t.player_ids,
+                                   va.value_summary_with_history(_values(t)))
+    out = work_dir(spark, "pitcher_board_build")
+    write_by_key(board, out, ["league_id"], ["sheet_id", "expert_rank"])
+    return spark.read.parquet(out).select(F.col("league_id").cast("bigint"),
+                                          *[c for c in board.columns if c != "league_id"])
+
+
+def post_auction_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return rp.post_auction_review(reliever_reclassification(spark, tables_dir), t.rosters,
+                                  t.player_ids, _values(t))
+
+
+def draft_prep_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return rp.draft_prep_report(
+        _history(t), _standings_history(t), t.pitching_actuals, t.prospects, _values(t),
+        fc.current_forecasts(t.bat_projections, ["player_name", "PA", "wRC_plus"]))

@@ -159,8 +159,8 @@ def publish_projected_standings(spark: SparkSession, roster: DataFrame, bat_curr
         .parquet(f"{out_dir}/pitching_standings")
     bat = spark.read.parquet(f"{out_dir}/batting_standings")
     pit = spark.read.parquet(f"{out_dir}/pitching_standings")
-    standings.overall_standings(bat, pit).write.mode("overwrite").partitionBy("league_id") \
-        .parquet(f"{out_dir}/standings")
+    sinks.write_by_key(standings.overall_standings(bat, pit), f"{out_dir}/standings",
+                       ["league_id"], ["projection_source", "cbs_team_name"])
     overall = spark.read.parquet(f"{out_dir}/standings")
     standings.consensus_ranks(bat, "bat_rank", standings.BAT_SOURCES).write.mode("overwrite") \
         .parquet(f"{out_dir}/consensus_bat_ranks")
