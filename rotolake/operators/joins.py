@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -84,5 +84,27 @@ def union_by_name_checked(*frames: DataFrame) -> DataFrame:
     return out
 
 
-def equal_or_both_null(a: Column, b: Column) -> Column:
-    return a.eqNullSafe(b)
+def left_join_suffixed(left: DataFrame, right: DataFrame, keys: Sequence[str],
+                       suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
+    """Left join on ``keys`` (null keys never match); other shared columns get suffixes."""
+    shared = [c for c in left.columns if c in right.columns and c not in keys]
+    lx = left.select(*[F.col(c).alias(c + suffixes[0]) if c in shared else F.col(c)
+                       for c in left.columns])
+    ry = right.select(*[F.col(c).alias(c + suffixes[1]) if c in shared else F.col(c)
+                        for c in right.columns])
+    return lookup_join(lx, ry, keys)
+
+
+def left_join_natural(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Left join on every column the two tables share; null keys match null keys."""
+    keys = [c for c in left.columns if c in right.columns]
+    if not keys:
+        raise ValueError("left_join_natural: the tables share no column")
+    return null_safe_left_join(left, right, keys)
+
+
+def left_join_mapped(left: DataFrame, right: DataFrame, left_key: str,
+                     right_key: str) -> DataFrame:
+    """Left join where the key has different names; the left name is kept."""
+    r = right.where(F.col(right_key).isNotNull()).withColumnRenamed(right_key, "_rk")
+    return left.join(r, left[left_key] == r["_rk"], "left").drop("_rk")
