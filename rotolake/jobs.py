@@ -81,6 +81,12 @@ def category_stat_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
         t.pit_projections, ["player_name", "IP", "W", "SO", "SV", "HLD", "ERA", "WHIP"]))
 
 
+def batting_category_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return fc.batting_category_lines(fc.current_forecasts(
+        t.bat_projections, ["player_name", *fc.BATTING_LINE]))
+
+
 def projection_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return fc.projection_disagreement(fc.current_forecasts(

@@ -60,6 +60,14 @@ def projection_rates(bat_current: DataFrame) -> DataFrame:
         *[F.try_divide(F.col(c), F.col("PA")).alias(f"{c}_PA") for c in per_pa])
 
 
+BATTING_LINE = ["PA", "AB", "H", "BB", "HBP", "SF", "R", "HR", "RBI", "SB", "OBP"]
+
+
+def batting_category_lines(bat_current: DataFrame) -> DataFrame:
+    """Current batting forecasts cut to the five scoring categories and OBP's parts."""
+    return bat_current.select("projection_source", "fangraphs_id", "player_name", *BATTING_LINE)
+
+
 def pitching_category_lines(pit_current: DataFrame) -> DataFrame:
     """Current pitching forecasts cut to the scoring categories, with saves plus holds."""
     return pit_current.select(
