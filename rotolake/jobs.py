@@ -26,7 +26,7 @@ from rotolake.plans import valuation as va
 from rotolake.plans import landing
 from rotolake.session import work_dir
 from rotolake.sources.sinks import write_by_key
-from rotolake.sources.tables import Tables
+from rotolake.sources.tables import Tables, job
 
 
 # -- forecasts ---------------------------------------------------------------
@@ -51,6 +51,7 @@ def _standings_history(t: Tables) -> DataFrame:
     return hi.standings_history(t.team_standings)
 
 
+@job
 def forecast_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lands current forecasts (upsert, per-source CSV, snapshot) and returns them."""
     t = Tables(spark, tables_dir)
@@ -60,6 +61,7 @@ def forecast_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
         "stats_type", *fc.COMMON, *fc.INGEST_STATS)
 
 
+@job
 def forecast_source_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exports current forecasts as per-source CSV folders and reads them back."""
     t = Tables(spark, tables_dir)
@@ -69,24 +71,28 @@ def forecast_source_partitions(spark: SparkSession, tables_dir: str) -> DataFram
         "stats_type", "projection_source", "fangraphs_id", "player_name", "pulled_at")
 
 
+@job
 def projection_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return fc.projection_rates(fc.current_forecasts(
         t.bat_projections, ["player_name", "PA", "G", "AB", "H", "R", "HR", "RBI", "SB"]))
 
 
+@job
 def category_stat_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return fc.pitching_category_lines(fc.current_forecasts(
         t.pit_projections, ["player_name", "IP", "W", "SO", "SV", "HLD", "ERA", "WHIP"]))
 
 
+@job
 def batting_category_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return fc.batting_category_lines(fc.current_forecasts(
         t.bat_projections, ["player_name", *fc.BATTING_LINE]))
 
 
+@job
 def projection_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return fc.projection_disagreement(fc.current_forecasts(
@@ -95,42 +101,50 @@ def projection_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- projected standings -----------------------------------------------------
 
+@job
 def active_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return st.active_roster(t.rosters, t.player_ids)
 
 
+@job
 def batting_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return st.batting_standings(st.active_roster(t.rosters, t.player_ids),
                                 fc.current_forecasts(t.bat_projections, st.BAT_TOTALS))
 
 
+@job
 def pitching_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return st.pitching_standings(st.active_roster(t.rosters, t.player_ids),
                                  fc.current_forecasts(t.pit_projections, st.PIT_TOTALS))
 
 
+@job
 def overall_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.overall_standings(batting_standings(spark, tables_dir),
                                 pitching_standings(spark, tables_dir))
 
 
+@job
 def consensus_bat_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.consensus_ranks(batting_standings(spark, tables_dir), "bat_rank",
                               st.BAT_SOURCES)
 
 
+@job
 def consensus_pitch_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.consensus_ranks(overall_standings(spark, tables_dir), "pitch_rank",
                               st.PIT_SOURCES)
 
 
+@job
 def consensus_overall_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.consensus_ranks(overall_standings(spark, tables_dir), "rank", st.PIT_SOURCES)
 
 
+@job
 def unprojected_roster_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return roles.unprojected_roster_players(
@@ -138,18 +152,21 @@ def unprojected_roster_players(spark: SparkSession, tables_dir: str) -> DataFram
         fc.current_forecasts(t.bat_projections, []), fc.current_forecasts(t.pit_projections, []))
 
 
+@job
 def reliever_reclassification(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return roles.reclassify_relievers(t.rosters, t.player_ids,
                                       fc.current_forecasts(t.pit_projections, ["GS"]))
 
 
+@job
 def owner_spend_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sp.owner_spend_current(reliever_reclassification(spark, tables_dir))
 
 
 # -- keepers and roster history ----------------------------------------------
 
+@job
 def keeper_history_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lands the keeper table (by season), its quarantine and archive; returns the table."""
     t = Tables(spark, tables_dir)
@@ -158,6 +175,7 @@ def keeper_history_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.read_keepers(spark, out["keepers"])
 
 
+@job
 def historical_rosters_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lands the roster table (upsert by league, season, player) and returns it."""
     t = Tables(spark, tables_dir)
@@ -166,14 +184,17 @@ def historical_rosters_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.read_rosters(spark, out["rosters"])
 
 
+@job
 def team_identity_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ro.team_identity_history(Tables(spark, tables_dir).keeper_files)
 
 
+@job
 def keeper_rollover(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ro.keeper_rollover(Tables(spark, tables_dir).rosters)
 
 
+@job
 def auction_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the quarantine of repeated, superseded and flawed purchases; returns the counts."""
     t = Tables(spark, tables_dir)
@@ -183,59 +204,72 @@ def auction_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- spending ----------------------------------------------------------------
 
+@job
 def big_spend_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sp.big_spend_profile(_history(Tables(spark, tables_dir)))
 
 
+@job
 def league_spend_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sp.league_spend_split(_history(Tables(spark, tables_dir)))
 
 
+@job
 def league_spend_split_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sp.league_spend_split_percent(league_spend_split(spark, tables_dir))
 
 
+@job
 def owner_spend_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sp.owner_spend_history(_history(Tables(spark, tables_dir)))
 
 
+@job
 def reliever_spend_vs_result(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sp.reliever_spend_vs_result(_history(Tables(spark, tables_dir)),
                                        _standings_history(Tables(spark, tables_dir)))
 
 
+@job
 def reliever_production(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return sp.reliever_production(_history(Tables(spark, tables_dir)), t.player_ids,
                                   t.pitching_actuals)
 
 
+@job
 def priciest_relievers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sp.priciest_relievers(_history(Tables(spark, tables_dir)))
 
 
+@job
 def reliever_market(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sp.reliever_market(_history(Tables(spark, tables_dir)))
 
 
+@job
 def cross_league_player_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sp.cross_league_player_prices(_purchases(Tables(spark, tables_dir)))
 
 
+@job
 def approx_salary_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sp.approx_salary_quantiles(_history(Tables(spark, tables_dir)))
 
 
+@job
 def approx_distinct_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sp.approx_distinct_players(_history(Tables(spark, tables_dir)))
 
 
+@job
 def most_bought_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sp.most_bought_players(_purchases(Tables(spark, tables_dir)))
 
 
 # -- standings history -------------------------------------------------------
 
+@job
 def standings_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lands standings long (by season) and wide; returns the long table."""
     t = Tables(spark, tables_dir)
@@ -245,62 +279,75 @@ def standings_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
         "stat_rank", "scraped_at")
 
 
+@job
 def standings_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hi.standings_wide(_standings_history(Tables(spark, tables_dir)))
 
 
+@job
 def multi_league_standings_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hi.recomputed_points(_standings_history(Tables(spark, tables_dir)))
 
 
+@job
 def season_total_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hi.season_total_points(_standings_history(Tables(spark, tables_dir)))
 
 
 # -- identity ----------------------------------------------------------------
 
+@job
 def player_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return ident.player_master(t.player_ids, t.rosters)
 
 
+@job
 def name_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ident.name_duplicates(Tables(spark, tables_dir).player_ids)
 
 
+@job
 def player_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ident.player_links(Tables(spark, tables_dir).player_ids)
 
 
+@job
 def player_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ident.player_age(Tables(spark, tables_dir).player_ids)
 
 
+@job
 def unmatched_roster_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return ident.unmatched_roster_ids(t.rosters, t.auction_results, t.player_ids)
 
 
+@job
 def prospect_id_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ident.prospect_id_map(Tables(spark, tables_dir).prospects)
 
 
+@job
 def prospect_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return ident.prospect_board(t.prospects, t.player_ids, t.rosters)
 
 
+@job
 def player_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return ident.player_identity_clusters(t.player_ids, t.prospects)
 
 
+@job
 def pitching_actual_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ident.pitching_actual_lines(Tables(spark, tables_dir).pitching_actuals)
 
 
 # -- valuations --------------------------------------------------------------
 
+@job
 def valuation_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lands valuations by source (quarantining failures); returns the valuation rows."""
     t = Tables(spark, tables_dir)
@@ -310,28 +357,34 @@ def valuation_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
           for c in va.VALUE_COLUMNS])
 
 
+@job
 def valuation_fetch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return va.valuation_fetch_audit(Tables(spark, tables_dir).valuation_payloads)
 
 
+@job
 def value_summary_with_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return va.value_summary_with_history(_values(Tables(spark, tables_dir)))
 
 
+@job
 def value_vs_market(spark: SparkSession, tables_dir: str) -> DataFrame:
     return va.value_vs_market(_values(Tables(spark, tables_dir)))
 
 
+@job
 def split_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return va.split_sensitivity(_values(Tables(spark, tables_dir)))
 
 
+@job
 def auction_surplus(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return va.auction_surplus(_values(Tables(spark, tables_dir)), t.player_ids,
                               _purchases(Tables(spark, tables_dir)))
 
 
+@job
 def keeper_surplus(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return va.keeper_surplus(_values(Tables(spark, tables_dir)), t.player_ids,
@@ -340,6 +393,7 @@ def keeper_surplus(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- expert sheets and boards ------------------------------------------------
 
+@job
 def rank_sheet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     from rotolake.sources.sheets import rank_rows
     return rank_rows(Tables(spark, tables_dir).rank_sheets).select(
@@ -347,27 +401,32 @@ def rank_sheet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
         "location_plus", "pitching_plus", "dollars")
 
 
+@job
 def resolve_player_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return bd.resolve_player_ids(t.rank_sheets, t.player_ids)
 
 
+@job
 def pitcher_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return bd.pitcher_board(resolve_player_ids(spark, tables_dir), t.player_ids, t.rosters)
 
 
+@job
 def free_agent_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bd.free_agent_screen(pitcher_board(spark, tables_dir)).select(
         "league_id", "sheet_id", "expert_rank", "mlb_id", "name", "age", "stuff_plus",
         "location_plus", "pitching_plus")
 
 
+@job
 def board_range_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bd.pitcher_board_range(pitcher_board(spark, tables_dir)).select(
         "league_id", "sheet_id", "expert_rank", "mlb_id", "age", "stuff_plus")
 
 
+@job
 def pitcher_board_with_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return bd.pitcher_board_with_values(
@@ -377,6 +436,7 @@ def pitcher_board_with_values(spark: SparkSession, tables_dir: str) -> DataFrame
         "dollars_sd", "dollars_n", "x2023_ytd")
 
 
+@job
 def batter_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return bd.batter_board(fc.current_forecasts(t.bat_projections,
@@ -384,18 +444,22 @@ def batter_board(spark: SparkSession, tables_dir: str) -> DataFrame:
                            _values(Tables(spark, tables_dir)), t.player_ids, t.rosters)
 
 
+@job
 def board_facet_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bd.board_facet_filter(batter_board(spark, tables_dir))
 
 
+@job
 def board_text_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bd.board_text_search(batter_board(spark, tables_dir))
 
 
+@job
 def board_sorted_page(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bd.board_sorted_page(batter_board(spark, tables_dir))
 
 
+@job
 def projected_standings_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes batting, pitching, per-league and consensus standings; returns the standings."""
     t = Tables(spark, tables_dir)
@@ -409,6 +473,7 @@ def projected_standings_refresh(spark: SparkSession, tables_dir: str) -> DataFra
         "pitch_points", "total_points", "bat_rank", "pitch_rank", "rank")
 
 
+@job
 def expert_rank_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the resolved expert ranks (sorted CSV export and table); returns them."""
     t = Tables(spark, tables_dir)
@@ -419,6 +484,7 @@ def expert_rank_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- streaming ingests -------------------------------------------------------
 
+@job
 def forecast_stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams batting forecast pulls into the current-forecast table; returns the table."""
     from rotolake.streaming import streams
@@ -433,6 +499,7 @@ def forecast_stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
                           "PA", "R", "HR", "RBI", "SB", "OBP")
 
 
+@job
 def auction_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams purchases into the roster table (repeats once, corrections applied)."""
     from rotolake.streaming import streams
@@ -447,6 +514,7 @@ def auction_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
                         "primary_position", "salary", "recorded_at")
 
 
+@job
 def keeper_file_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams landed keeper documents into the keeper table; returns the keeper rows."""
     from rotolake.streaming import streams
@@ -463,6 +531,7 @@ def keeper_file_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # -- reports -----------------------------------------------------------------
 
+@job
 def pitcher_board_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Builds the per-league pitcher board with dollars and links, written by league."""
     t = Tables(spark, tables_dir)
@@ -474,12 +543,14 @@ def pitcher_board_build(spark: SparkSession, tables_dir: str) -> DataFrame:
                                           *[c for c in board.columns if c != "league_id"])
 
 
+@job
 def post_auction_review(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return rp.post_auction_review(reliever_reclassification(spark, tables_dir), t.rosters,
                                   t.player_ids, _values(t))
 
 
+@job
 def draft_prep_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return rp.draft_prep_report(

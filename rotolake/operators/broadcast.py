@@ -27,9 +27,12 @@ def expand_per_key(keys: DataFrame, items: DataFrame, max_rows: int = DEFAULT_MA
     """Every item once per key (for per-league boards that list every ranked player).
 
     The result is by definition ``|keys| x |items|`` rows.  The item list is
-    replicated to every task when it is within ``max_rows``; beyond that both
-    sides stay partitioned and Spark pairs them block by block.
+    checkpointed once (so the size check and the result read the same
+    materialised rows, computed once) and replicated to every task when it is
+    within ``max_rows``; beyond that both sides stay partitioned and Spark
+    pairs them block by block.
     """
+    items = items.checkpoint()
     if fits(items, max_rows):
         return keys.join(F.broadcast(items), how="cross")
     return keys.crossJoin(items)

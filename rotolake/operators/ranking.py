@@ -48,25 +48,38 @@ def average_rank(value: str | Column, partition_by: Sequence[str | Column],
     return F.when(v.isNotNull(), present).otherwise(missing).cast("double")
 
 
+def _rank_key(value: str, tie_by: Sequence[str | Column], descending: bool) -> Column:
+    v = F.col(value)
+    return F.struct(v.isNull().alias("missing"), (-v if descending else v).alias("v"),
+                    F.when(v.isNull(), F.struct(*_cols(tie_by))).alias("tie"))
+
+
+def with_average_ranks(df: DataFrame, ranks: Sequence[tuple[str, str, bool]],
+                       partition_by: Sequence[str], tie_by: Sequence[str]) -> DataFrame:
+    """Add several average-rank columns at once: ``(out_col, value, descending)`` each.
+
+    Same result as ``average_rank`` with one sort per rank instead of two:
+    each order is a single materialised key ``(is null, value, tie key if
+    null)`` whose peers are exactly the tied present values and the
+    individual null rows.  (Null rows with equal tie keys share the mean of
+    their places.)  All keys are added in one projection and all ranks in
+    another, so the plan stays shallow however many ranks are added, and they
+    share one partitioning (a single shuffle).
+    """
+    keys = {f"_key_{out}": _rank_key(value, tie_by, desc) for out, value, desc in ranks}
+    placed = {}
+    for out, _, _ in ranks:
+        w = Window.partitionBy(*partition_by).orderBy(f"_key_{out}")
+        peers = F.count(F.lit(1)).over(w.rangeBetween(0, 0))
+        placed[out] = (F.rank().over(w) + (peers - 1) / 2.0).cast("double")
+    return df.withColumns(keys).withColumns(placed).drop(*keys)
+
+
 def with_average_rank(df: DataFrame, out_col: str, value: str,
                       partition_by: Sequence[str], tie_by: Sequence[str],
                       descending: bool = False) -> DataFrame:
-    """Add ``out_col``: the average rank of ``value`` (nulls last in ``tie_by`` order).
-
-    Same result as ``average_rank`` but needs one sort instead of two: the
-    order is a single materialised key ``(is null, value, tie key if null)``
-    whose peers are exactly the tied present values and the individual null
-    rows.  (Null rows with equal tie keys share the mean of their places.)
-    """
-    v = F.col(value)
-    key_col = f"_key_{out_col}"
-    key = F.struct(v.isNull().alias("missing"), (-v if descending else v).alias("v"),
-                   F.when(v.isNull(), F.struct(*_cols(tie_by))).alias("tie"))
-    w = Window.partitionBy(*partition_by).orderBy(key_col)
-    peers = F.count(F.lit(1)).over(w.rangeBetween(0, 0))
-    return df.withColumn(key_col, key) \
-        .withColumn(out_col, (F.rank().over(w) + (peers - 1) / 2.0).cast("double")) \
-        .drop(key_col)
+    """Add ``out_col``: the average rank of ``value`` (nulls last in ``tie_by`` order)."""
+    return with_average_ranks(df, [(out_col, value, descending)], partition_by, tie_by)
 
 
 def category_points(df: DataFrame, categories: Sequence[tuple[str, bool]],
@@ -77,9 +90,8 @@ def category_points(df: DataFrame, categories: Sequence[tuple[str, bool]],
     ``categories`` holds ``(column, descending)`` pairs.  All ranks share one
     partitioning, so there is a single shuffle however many categories there are.
     """
-    for name, desc in categories:
-        df = with_average_rank(df, f"{name}{suffix}", name, partition_by, tie_by, desc)
-    return df
+    return with_average_ranks(df, [(f"{name}{suffix}", name, desc) for name, desc in categories],
+                              partition_by, tie_by)
 
 
 def first_row_per_group(df: DataFrame, keys: Sequence[str], ordinal: str) -> DataFrame:

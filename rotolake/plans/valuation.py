@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rotolake.functions.expressions import HISTORY_SEASONS, source_label
 from rotolake.operators.aggregates import latest_per_key
 from rotolake.operators.joins import lookup_join
-from rotolake.operators.ranking import global_average_rank, with_average_rank
+from rotolake.operators.ranking import global_average_rank, with_average_rank, with_average_ranks
 from rotolake.sources.documents import CATEGORY_COLUMNS, parse_valuation_payloads
 
 SETTING = ["source_code", "stats_type", "teams", "budget", "bat_split"]
@@ -114,9 +114,8 @@ def value_summary_with_history(values: DataFrame, teams: int = 12, budget: int =
 def value_vs_market(values: DataFrame) -> DataFrame:
     """Within each response: rank by dollars (desc) and by ADP (asc), and the gap."""
     v = values.where(F.col("projection_source").isNotNull())
-    v = with_average_rank(v, "dollars_rank", "dollars", ["request_id"], ["playerid"],
-                          descending=True)
-    v = with_average_rank(v, "adp_rank", "adp", ["request_id"], ["playerid"])
+    v = with_average_ranks(v, [("dollars_rank", "dollars", True), ("adp_rank", "adp", False)],
+                           ["request_id"], ["playerid"])
     return v.select("request_id", "projection_source", "stats_type", "playerid", "player_name",
                     "dollars", "adp", "dollars_rank", "adp_rank",
                     (F.col("adp_rank") - F.col("dollars_rank")).alias("diff"))

@@ -8,6 +8,11 @@ load time instead of producing wrong standings later.
 
 from __future__ import annotations
 
+import contextlib
+import functools
+from collections.abc import Callable, Iterator
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -108,13 +113,55 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return check_schema(df, declared_schema(name), name)
 
 
+_SHARED: ContextVar[dict | None] = ContextVar("rotolake_shared_tables", default=None)
+
+
+@contextlib.contextmanager
+def shared_tables() -> Iterator[None]:
+    """Within this block, ``Tables`` of one folder share their loaded tables.
+
+    A job that combines several sub-plans then lists and checks each input
+    once; the next job starts afresh and sees files landed since.
+    """
+    if _SHARED.get() is not None:
+        yield
+        return
+    token = _SHARED.set({})
+    try:
+        yield
+    finally:
+        _SHARED.reset(token)
+
+
+def job(fn: Callable) -> Callable:
+    """Run ``fn`` with its inputs shared across its sub-plans (see ``shared_tables``)."""
+    @functools.wraps(fn)
+    def run(*args, **kwargs):
+        with shared_tables():
+            return fn(*args, **kwargs)
+    return run
+
+
 class Tables:
     """Lazy, checked access to the tables of one folder: ``Tables(spark, d).rosters``."""
 
+    def __new__(cls, spark: SparkSession, tables_dir: str):
+        shared = _SHARED.get()
+        key = (id(spark), tables_dir)
+        if shared is not None and key in shared:
+            return shared[key]
+        obj = super().__new__(cls)
+        if shared is not None:
+            shared[key] = obj
+        return obj
+
     def __init__(self, spark: SparkSession, tables_dir: str):
+        if getattr(self, "_ready", False):
+            return
         self.spark = spark
         self.tables_dir = tables_dir
         self._cache: dict[str, DataFrame] = {}
+        self._ready = True
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
