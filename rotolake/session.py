@@ -12,10 +12,18 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Tuned for many leagues on a large cluster: start shuffles wide and let
+# adaptive execution coalesce them to ~128 MB partitions, split skewed join
+# partitions (one lobby league can hold a large share of purchases), and read
+# Parquet in 128 MB splits.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.files.maxPartitionBytes": "128m",
+    "spark.sql.shuffle.partitions": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
