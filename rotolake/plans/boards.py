@@ -62,13 +62,18 @@ def _leagues(rosters: DataFrame) -> DataFrame:
 
 
 def pitcher_board(resolved: DataFrame, player_ids: DataFrame, rosters: DataFrame,
-                  as_of: date | str = AS_OF) -> DataFrame:
+                  as_of: date | str = AS_OF, seen_since: int | None = None) -> DataFrame:
     """Every resolved pitcher once per league, with owner (or Free Agent), salary and age.
 
     Ownership is looked up by ``mlb_id`` through the crosswalk's ``cbs_id``,
-    never by name.
+    never by name.  ``seen_since`` keeps only pitchers whose crosswalk row was
+    seen in that season or later.
     """
-    ids = player_ids.select("mlb_id", "cbs_id", "name", "birthdate")
+    ids = player_ids.select("mlb_id", "cbs_id", "name", "birthdate", "season")
+    if seen_since is not None:
+        resolved = resolved.join(ids.where(F.col("season") >= seen_since).select("mlb_id"),
+                                 "mlb_id", "left_semi")
+    ids = ids.drop("season")
     ranked = lookup_join(resolved, ids, ["mlb_id"])
     per_league = expand_per_key(_leagues(rosters), ranked)
     owners = rosters.select("league_id", "cbs_id", F.col("cbs_team_name").alias("_team"),

@@ -9,10 +9,12 @@ reports read.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotolake.functions.expressions import collapse_outfield
+from rotolake.functions.expressions import collapse_outfield, in_list
 from rotolake.operators.aggregates import latest_per_key
 from rotolake.sources.documents import keeper_records, parse_keeper_files
 
@@ -45,13 +47,19 @@ def legacy_keeper_rows(legacy: DataFrame) -> DataFrame:
     ).dropDuplicates()
 
 
-def keeper_history(keeper_files: DataFrame, legacy: DataFrame) -> DataFrame:
+def keeper_history(keeper_files: DataFrame, legacy: DataFrame,
+                   dropped: Sequence[str] = (), current_season: int = CURRENT_SEASON) -> DataFrame:
     """All keepers 2014 on in one schema, outfield positions collapsed to OF.
 
     Text is copied as it arrives (no trimming); invalid documents add nothing
-    (see ``rotolake.sources.documents.keeper_quarantine``).
+    (see ``rotolake.sources.documents.keeper_quarantine``).  ``dropped`` names
+    players released after the current season's keeper deadline; their
+    current-season keeper rows are left out.
     """
     docs = keeper_records(parse_keeper_files(keeper_files))
+    if dropped:
+        docs = docs.where(~((F.col("season") == current_season)
+                            & in_list("cbs_player_name", dropped)))
     both = docs.select(*KEEPER_COLUMNS).unionByName(legacy_keeper_rows(legacy))
     return both.withColumn("primary_position", collapse_outfield("primary_position"))
 

@@ -85,13 +85,17 @@ def settings_filter(values: DataFrame, teams: int = 12, budget: int = 270,
 
 def value_summary_with_history(values: DataFrame, teams: int = 12, budget: int = 270,
                                bat_split: int = 60,
-                               seasons: Sequence[int] = HISTORY_SEASONS) -> DataFrame:
+                               seasons: Sequence[int] = HISTORY_SEASONS,
+                               shortlist: Sequence[str] | None = None) -> DataFrame:
     """Per player: dollars summarised over forecast sources, beside past seasons' dollars.
 
     One aggregate per (stats_type, playerid): the forecast-source summary and
     one conditional cell per past season (two rows for one cell is an error).
+    ``shortlist`` keeps only the named players.
     """
     v = settings_filter(values, teams, budget, bat_split)
+    if shortlist is not None:
+        v = v.where(F.col("player_name").isin(list(shortlist)))
     label = F.col("projection_source")
     forecast = label.isNotNull() & ~label.endswith(" YTD")
     d = F.when(forecast, F.col("dollars"))

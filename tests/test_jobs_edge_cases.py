@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from rotolake.plans import boards, forecasts, roles, rosters, spending, standings
 from tests.support import table
@@ -188,3 +187,15 @@ def test_keeper_documents_and_quarantine(spark):
     from rotolake.sources.documents import keeper_quarantine, parse_keeper_files
     bad = keeper_quarantine(parse_keeper_files(files)).collect()
     assert [r.path for r in bad] == ["keepers/2023_keepers(l55).json"]
+
+
+def test_dropped_keepers_leave_the_current_season_only(spark):
+    # Made-up keeper documents for the test.
+    doc = ('{"body":{"keepers":[{"player_id":"7","name":"Gone","team_id":"1","team_name":"H",'
+           '"pri_pos":"C","pro_team":"X","salary":"5"}]}}')
+    files = table(spark, "keeper_files", [
+        {"path": "keepers/2024_keepers(l1).json", "content": doc, "landed_at": TS},
+        {"path": "keepers/2023_keepers(l1).json", "content": doc, "landed_at": TS}])
+    legacy = table(spark, "legacy_keepers", [])
+    seasons = [r.season for r in rosters.keeper_history(files, legacy, dropped=["Gone"]).collect()]
+    assert seasons == [2023]
