@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from rotolake.plans import boards, forecasts, history, quality, rosters, standings, valuation
 from rotolake.sources import sinks
 from rotolake.sources.documents import keeper_quarantine, parse_keeper_files
+from rotolake.sources.tables import ddl_schema
 
 SEASON = "season"
 
@@ -49,16 +50,14 @@ def land_keepers(spark: SparkSession, keeper_files: DataFrame, legacy: DataFrame
             "archive": f"{out_dir}/keeper_archive"}
 
 
-def _typed(df: DataFrame, columns: list[str], template: DataFrame) -> DataFrame:
+def _typed(df: DataFrame, columns: list[str], ddl: str) -> DataFrame:
     """Columns in declared order and types (partition folders lose their types)."""
-    types = {f.name: f.dataType for f in template.schema.fields}
+    types = {f.name: f.dataType for f in ddl_schema(ddl).fields}
     return df.select(*[F.col(c).cast(types[c]).alias(c) for c in columns])
 
 
 def read_keepers(spark: SparkSession, table: str) -> DataFrame:
-    df = spark.read.parquet(table)
-    template = spark.createDataFrame([], rosters.KEEPER_SCHEMA)
-    return _typed(df, rosters.KEEPER_COLUMNS, template)
+    return _typed(spark.read.parquet(table), rosters.KEEPER_COLUMNS, rosters.KEEPER_SCHEMA)
 
 
 def land_rosters(spark: SparkSession, auctions: DataFrame, keeper_files: DataFrame,
@@ -87,9 +86,7 @@ def land_rosters(spark: SparkSession, auctions: DataFrame, keeper_files: DataFra
 
 
 def read_rosters(spark: SparkSession, table_version: str) -> DataFrame:
-    df = spark.read.parquet(table_version)
-    template = spark.createDataFrame([], rosters.KEEPER_SCHEMA)
-    return _typed(df, rosters.ROSTER_COLUMNS, template)
+    return _typed(spark.read.parquet(table_version), rosters.ROSTER_COLUMNS, rosters.KEEPER_SCHEMA)
 
 
 FORECAST_FILE_COLUMNS = ("fangraphs_id string, player_name string, team string, "
