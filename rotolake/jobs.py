@@ -488,13 +488,12 @@ def expert_rank_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams batting forecast pulls into the current-forecast table; returns the table."""
     from rotolake.streaming import streams
-    from rotolake.sources.sinks import read_versioned
 
     work = work_dir(spark, "forecast_stream_latest")
     pulls = streams.table_stream(spark, tables_dir, "bat_projections")
     streams.forecast_stream(spark, pulls, f"{work}/current", f"{work}/checkpoint") \
         .awaitTermination()
-    current = read_versioned(spark, f"{work}/current")
+    current = spark.read.parquet(f"{work}/current")
     return current.select("projection_source", "fangraphs_id", "player_name", "pulled_at",
                           "PA", "R", "HR", "RBI", "SB", "OBP")
 
@@ -503,13 +502,12 @@ def forecast_stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def auction_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams purchases into the roster table (repeats once, corrections applied)."""
     from rotolake.streaming import streams
-    from rotolake.sources.sinks import read_versioned
 
     work = work_dir(spark, "auction_stream_upsert")
     purchases = streams.table_stream(spark, tables_dir, "auction_results")
     streams.auction_stream(spark, purchases, f"{work}/rosters", f"{work}/checkpoint") \
         .awaitTermination()
-    table = read_versioned(spark, f"{work}/rosters")
+    table = spark.read.parquet(f"{work}/rosters")
     return table.select("league_id", F.col("season").cast("int"), "cbs_id", "cbs_team_name",
                         "primary_position", "salary", "recorded_at")
 

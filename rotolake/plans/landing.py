@@ -4,8 +4,9 @@ Each job writes under an output folder it is given and can be rerun:
 
 * keeper table (partitioned by season), keeper quarantine and a once-per-path
   archive of the raw documents; a rerun skips seasons already written;
-* roster table (partitioned by season), upserted by league, season and
-  player so late corrections replace earlier rows, plus a repair report;
+* roster table (partitioned by season and league bucket), merged by league,
+  season and player so late corrections replace earlier rows (only touched
+  partitions are rewritten), plus a repair report;
 * current forecasts upserted by source and player, one CSV folder per source
   and a snapshot named by its season range;
 * valuations partitioned by source, with failed responses quarantined; a
@@ -62,7 +63,7 @@ def read_keepers(spark: SparkSession, table: str) -> DataFrame:
 
 def land_rosters(spark: SparkSession, auctions: DataFrame, keeper_files: DataFrame,
                  legacy: DataFrame, out_dir: str) -> dict[str, str]:
-    """Roster table upserted by (league, season, player, acquisition), by season.
+    """Roster table merged by (league, season, player, acquisition), by season and league bucket.
 
     Purchases are merged with any earlier version so a late correction (newer
     ``recorded_at``) replaces the stored row; the repair counts per league and
@@ -76,13 +77,14 @@ def land_rosters(spark: SparkSession, auctions: DataFrame, keeper_files: DataFra
     # Keeper rows are facts, not versions: each distinct row keeps its own key.
     kept = kept.withColumn("_row", F.xxhash64(*rosters.ROSTER_COLUMNS))
     table = f"{out_dir}/rosters"
-    version = sinks.upsert_versioned(
-        spark, table, bought.unionByName(kept),
-        keys=["league_id", "season", "cbs_id", "draft_type", "_row"], order_by=["recorded_at"],
-        partition_by=[SEASON])
+    rows = bought.unionByName(kept).withColumn("league_bucket", sinks.league_bucket())
+    sinks.merge_into_partitions(
+        spark, table, rows,
+        keys=["league_id", "season", "cbs_id", "draft_type", "_row", "league_bucket"],
+        order_by=["recorded_at"], partition_by=[SEASON, "league_bucket"])
     quality.auction_quality_report(auctions).write.mode("overwrite") \
         .parquet(f"{out_dir}/roster_build_report")
-    return {"rosters": version, "report": f"{out_dir}/roster_build_report"}
+    return {"rosters": table, "report": f"{out_dir}/roster_build_report"}
 
 
 def read_rosters(spark: SparkSession, table_version: str) -> DataFrame:
@@ -99,17 +101,17 @@ def land_forecasts(spark: SparkSession, bat_pulls: DataFrame, pit_pulls: DataFra
     """Current forecasts upserted by source and player, exported and snapshotted."""
     current = forecasts.forecast_ingest(bat_pulls, pit_pulls)
     table = f"{out_dir}/forecasts"
-    version = sinks.upsert_versioned(spark, table, current,
-                                     keys=["stats_type", *forecasts.FORECAST_KEYS],
-                                     order_by=["pulled_at"])
-    stored = spark.read.parquet(version)
+    sinks.merge_into_partitions(spark, table, current,
+                                keys=["stats_type", *forecasts.FORECAST_KEYS],
+                                order_by=["pulled_at"], partition_by=["stats_type"])
+    stored = spark.read.parquet(table)
     sinks.write_partitioned_csv(stored, f"{out_dir}/forecast_csv",
                                 ["stats_type", "projection_source"])
     seasons = bat_pulls.select(SEASON).unionByName(pit_pulls.select(SEASON))
     bounds = seasons.agg(F.min(SEASON).alias("lo"), F.max(SEASON).alias("hi")).first()
     snapshot = f"{out_dir}/forecast_snapshots/forecasts_{bounds['lo']}-{bounds['hi']}"
     stored.write.mode("overwrite").parquet(snapshot)
-    return {"forecasts": version, "csv": f"{out_dir}/forecast_csv", "snapshot": snapshot}
+    return {"forecasts": table, "csv": f"{out_dir}/forecast_csv", "snapshot": snapshot}
 
 
 def read_forecast_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -3,11 +3,12 @@
 * ``forecast_stream``: forecast pulls arrive out of order; a streaming
   aggregate keeps, per (source, player), the pull with the latest
   ``pulled_at`` seen so far (a late older pull never replaces it) and each
-  batch's changed keys are upserted into the current-forecast table.
+  batch's changed keys are merged into the current-forecast table.
 * ``auction_stream``: purchases arrive with repeats and late salary
   corrections; state is keyed by (league, season, player), so one hot lobby
   league spreads over all state partitions, and ``max_files_per_trigger``
-  bounds each batch.  Changes are merged into the roster table by season.
+  bounds each batch.  Changes are merged into the roster table, rewriting
+  only the (season, league bucket) folders a batch touches.
 * ``keeper_stream``: landed keeper documents are de-duplicated by path (a
   path seen twice is processed once, also across restarts), valid documents
   are flattened into the keeper table by season and invalid ones quarantined.
@@ -68,8 +69,8 @@ def forecast_stream(spark: SparkSession, pulls: DataFrame, table_dir: str, check
     latest = _latest_state(picked, FORECAST_KEYS, "pulled_at")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert_versioned(spark, table_dir, batch, FORECAST_KEYS, ["pulled_at"],
-                               version=batch_id)
+        sinks.merge_into_partitions(spark, table_dir, batch, FORECAST_KEYS, ["pulled_at"],
+                                    partition_by=["projection_source"])
 
     return _start(latest, checkpoint, upsert, available_now)
 
@@ -89,8 +90,9 @@ def auction_stream(spark: SparkSession, purchases: DataFrame, table_dir: str, ch
     latest = _latest_state(cleaned, AUCTION_KEYS, "recorded_at")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert_versioned(spark, table_dir, batch, AUCTION_KEYS, ["recorded_at"],
-                               partition_by=["season"], version=batch_id)
+        rows = batch.withColumn("league_bucket", sinks.league_bucket())
+        sinks.merge_into_partitions(spark, table_dir, rows, [*AUCTION_KEYS, "league_bucket"],
+                                    ["recorded_at"], partition_by=["season", "league_bucket"])
 
     return _start(latest, checkpoint, upsert, available_now)
 

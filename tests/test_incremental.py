@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from rotolake.plans import landing
-from rotolake.sources import sinks
 from rotolake.streaming import streams
 from tests.support import table
 
@@ -34,7 +33,7 @@ def test_forecast_stream_resumes_and_never_takes_an_older_pull(spark, tmp_path):
         .write.mode("append").parquet(f"{landing_dir}/bat_projections")
     run()
     run()  # nothing new: the table stays the same
-    got = {r.fangraphs_id: r.PA for r in sinks.read_versioned(spark, f"{work}/current").collect()}
+    got = {r.fangraphs_id: r.PA for r in spark.read.parquet(f"{work}/current").collect()}
     assert got == {"a": 500.0, "b": 350.0, "c": 50.0}
 
 
@@ -52,7 +51,7 @@ def test_auction_stream_applies_late_corrections(spark, tmp_path):
     older = {**row, "salary": 3, "recorded_at": T0 - dt.timedelta(hours=1)}
     table(spark, "auction_results", [newer, older]).write.mode("append").parquet(f"{landing_dir}/auction_results")
     run()
-    out = sinks.read_versioned(spark, f"{work}/rosters").collect()
+    out = spark.read.parquet(f"{work}/rosters").collect()
     assert [(r.salary, r.cbs_team_name, r.primary_position, r.draft_type) for r in out] == \
         [(12, "Hawks", "OF", "Auction")]
 
