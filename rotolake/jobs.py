@@ -484,6 +484,11 @@ def expert_rank_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- streaming ingests -------------------------------------------------------
 
+# Landed files consumed per micro-batch: bounds batch size when one league's
+# purchases arrive in a burst.
+STREAM_FILES_PER_BATCH = 200
+
+
 @job
 def forecast_stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams batting forecast pulls into the current-forecast table; returns the table."""
@@ -504,7 +509,8 @@ def auction_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     from rotolake.streaming import streams
 
     work = work_dir(spark, "auction_stream_upsert")
-    purchases = streams.table_stream(spark, tables_dir, "auction_results")
+    purchases = streams.table_stream(spark, tables_dir, "auction_results",
+                                     max_files_per_trigger=STREAM_FILES_PER_BATCH)
     streams.auction_stream(spark, purchases, f"{work}/rosters", f"{work}/checkpoint") \
         .awaitTermination()
     table = spark.read.parquet(f"{work}/rosters")

@@ -1,9 +1,9 @@
 """Pitcher roles and forecast coverage of current rosters.
 
 The league host lists a pitcher as SP or RP once; the forecasts say how a
-pitcher will actually be used.  A listed reliever whom the reference
-forecast does not project as a reliever (fewer than five starts) is counted
-as a starter in spending reports.
+pitcher will actually be used.  A listed reliever whom the role-setting
+forecast (THE BAT by default) does not project as a reliever (fewer than five
+starts) is counted as a starter in spending reports.
 """
 
 from __future__ import annotations
