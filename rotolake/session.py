@@ -8,6 +8,7 @@ setting when it is unset.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,11 +42,19 @@ def build_session(master: str | None = None, app_name: str = "rotolake",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session; raises if none is set."""
+    """The shared checkpoint folder of this session.
+
+    Taken from the session (``spark.checkpoint.dir`` or a folder set on the
+    context).  Only a local-mode session without one gets a fresh folder of
+    its own; on a cluster an unset folder is an error, since a machine-local
+    folder is not visible to other executors.
+    """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    root = sc.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root and sc.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="rotolake-checkpoints-")
         if root:
             sc.setCheckpointDir(root)
             root = sc.getCheckpointDir() or root
