@@ -65,7 +65,7 @@ def land_rosters(spark: SparkSession, auctions: DataFrame, keeper_files: DataFra
                  legacy: DataFrame, out_dir: str) -> dict[str, str]:
     """Roster table merged by (league, season, player, acquisition), by season and league bucket.
 
-    Purchases are merged with any earlier version so a late correction (newer
+    Purchases are merged with the stored rows so a late correction (newer
     ``recorded_at``) replaces the stored row; the repair counts per league and
     season go to ``roster_build_report``.
     """
@@ -87,8 +87,8 @@ def land_rosters(spark: SparkSession, auctions: DataFrame, keeper_files: DataFra
     return {"rosters": table, "report": f"{out_dir}/roster_build_report"}
 
 
-def read_rosters(spark: SparkSession, table_version: str) -> DataFrame:
-    return _typed(spark.read.parquet(table_version), rosters.ROSTER_COLUMNS, rosters.KEEPER_SCHEMA)
+def read_rosters(spark: SparkSession, table: str) -> DataFrame:
+    return _typed(spark.read.parquet(table), rosters.ROSTER_COLUMNS, rosters.KEEPER_SCHEMA)
 
 
 FORECAST_FILE_COLUMNS = ("fangraphs_id string, player_name string, team string, "
