@@ -31,8 +31,10 @@ def average_rank(value: str | Column, partition_by: Sequence[str | Column],
     a null value takes place ``non-null count + k`` where ``k`` orders the
     null rows by ``tie_by``; with ``nulls="keep"`` it stays null.
 
-    Both windows share one partitioning, and the row-number ordering extends
-    the rank ordering, so Spark sorts each partition once.
+    Both windows share one partitioning (one shuffle) and sort twice: by
+    value, then by value and tie key.  ``with_average_ranks`` needs one sort
+    per rank and is the form the jobs use; this column form suits ad-hoc
+    expressions.
     """
     v = F.col(value) if isinstance(value, str) else value
     key = v.desc_nulls_last() if descending else v.asc_nulls_last()
