@@ -162,7 +162,8 @@ def global_average_rank(df: DataFrame, value: str, tie_by: Sequence[str],
     Rows are first reduced to one row per distinct value (present rows) or per
     tie key (null rows), the reduced keys are range-partitioned and counted
     cumulatively, and the places are joined back.  No step holds the whole
-    table in one task.
+    table in one task.  ``df`` is read twice (to count and to join back);
+    callers with an expensive lineage should checkpoint it first.
     """
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -174,7 +175,9 @@ def global_average_rank(df: DataFrame, value: str, tie_by: Sequence[str],
         **{t: F.when(v.isNull(), F.col(c)) for t, c in zip(ties, tie_by)},
     })
     key_cols = ["_missing", "_sort", *ties]
-    counts = keyed.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n"))
+    # One row per distinct key: small, and read three times below, so it is
+    # materialised once instead of recomputed from the input each time.
+    counts = keyed.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
     places = _prefix_positions(counts, key_cols, "_n", parts)
     joined = keyed.join(places, on=[keyed[c].eqNullSafe(places[c]) for c in key_cols]) \
         .drop(*[places[c] for c in key_cols])

@@ -139,7 +139,9 @@ def split_sensitivity(values: DataFrame, split_a: int = 61, split_b: int = 64,
         *keys, "player_name", F.col("dollars").alias(f"dollars_{split_a}"))
     b = bat.where(F.col("bat_split") == split_b).select(
         *keys, F.col("dollars").alias(f"dollars_{split_b}"))
-    both = lookup_join(a, b, keys, "inner")
+    # Parsed responses feed both sides and the ranking reads the pairs twice:
+    # materialise the pairs once.
+    both = lookup_join(a, b, keys, "inner").checkpoint()
     ranked = global_average_rank(both, f"dollars_{split_a}", keys, descending=True)
     picked = ranked.where(F.col("value_rank").isin([float(r) for r in ranks]))
     return picked.select(*keys, "player_name", f"dollars_{split_a}", f"dollars_{split_b}",
