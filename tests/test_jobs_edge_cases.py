@@ -199,3 +199,23 @@ def test_dropped_keepers_leave_the_current_season_only(spark):
     legacy = table(spark, "legacy_keepers", [])
     seasons = [r.season for r in rosters.keeper_history(files, legacy, dropped=["Gone"]).collect()]
     assert seasons == [2023]
+
+
+def test_draft_report_for_one_league(spark):
+    from rotolake.plans import history as hist_plan
+    from rotolake.plans import reports, valuation
+    from rotolake.sources.tables import Tables
+    from tests.conftest import tables
+
+    t = Tables(spark, tables("sf0.01"))
+    history = rosters.historical_rosters(t.auction_results, t.keeper_files, t.legacy_keepers)
+    league = history.select("league_id").first().league_id
+    out = reports.draft_prep_report(
+        history, hist_plan.standings_history(t.team_standings), t.pitching_actuals,
+        t.prospects, valuation.valuation_ingest(t.valuation_payloads),
+        forecasts.current_forecasts(t.bat_projections, ["player_name", "PA", "wRC_plus"]),
+        league_id=league)
+    leagues = {r.league_id for r in out.select("league_id").distinct().collect()}
+    assert leagues <= {league, None} and league in leagues
+    sections = {r.section for r in out.select("section").distinct().collect()}
+    assert {"keepers", "spending", "reliever_market"} <= sections
