@@ -92,3 +92,28 @@ def test_board_filters_and_values_follow_the_board(spark):
     assert keys(jobs.board_range_filter(spark, d).toPandas()) == keys(rng)
     with_values = jobs.pitcher_board_with_values(spark, d).toPandas()
     assert keys(with_values) == keys(board)
+
+
+def test_expert_rank_export_is_the_resolution_sorted(spark, tmp_path):
+    from rotolake.plans import landing
+    from rotolake.sources.tables import Tables
+
+    d = tables("sf0.1")
+    t = Tables(spark, d)
+    out = landing.export_expert_ranks(spark, t.rank_sheets, t.player_ids, str(tmp_path))
+    stored = {(r.sheet_id, r.expert_rank, r.player_name): r.mlb_id
+              for r in spark.read.parquet(out["expert_ranks"]).collect()}
+    assert stored == expected_resolution(d)
+    exported = spark.read.option("header", True).csv(out["csv"]).collect()
+    order = [(int(r.sheet_id), int(r.expert_rank)) for r in exported]
+    assert order == sorted(order) and len(order) == len(stored)
+
+
+def test_board_build_carries_board_rows_and_value_summary(spark):
+    d = tables("sf0.1")
+    key = ("league_id", "sheet_id", "expert_rank", "mlb_id")
+    built = {tuple(getattr(r, k) for k in key): (r.owner, r.dollars_mean, r.x2023_ytd)
+             for r in jobs.pitcher_board_build(spark, d).collect()}
+    with_values = {tuple(getattr(r, k) for k in key): (r.owner, r.dollars_mean, r.x2023_ytd)
+                   for r in jobs.pitcher_board_with_values(spark, d).collect()}
+    assert built == with_values
