@@ -23,25 +23,28 @@ def all_present(c: Column | str) -> Column:
     return F.count(_col(c)) == F.count(F.lit(1))
 
 
-def strict(agg: Callable[[Column], Column], c: Column | str) -> Column:
-    """``agg(c)`` for the group, or null when any row's ``c`` is null."""
-    return F.when(all_present(c), agg(_col(c)))
+def strict(agg: Callable[[Column], Column], c: Column | str, skip_nulls: bool = False) -> Column:
+    """``agg(c)`` for the group, or null when any row's ``c`` is null.
+
+    ``skip_nulls=True`` gives Spark's usual aggregate, which ignores nulls.
+    """
+    return agg(_col(c)) if skip_nulls else F.when(all_present(c), agg(_col(c)))
 
 
-def strict_sum(c: Column | str) -> Column:
-    return strict(F.sum, c)
+def strict_sum(c: Column | str, skip_nulls: bool = False) -> Column:
+    return strict(F.sum, c, skip_nulls)
 
 
-def strict_min(c: Column | str) -> Column:
-    return strict(F.min, c)
+def strict_min(c: Column | str, skip_nulls: bool = False) -> Column:
+    return strict(F.min, c, skip_nulls)
 
 
-def strict_max(c: Column | str) -> Column:
-    return strict(F.max, c)
+def strict_max(c: Column | str, skip_nulls: bool = False) -> Column:
+    return strict(F.max, c, skip_nulls)
 
 
-def strict_avg(c: Column | str) -> Column:
-    return strict(F.avg, c)
+def strict_avg(c: Column | str, skip_nulls: bool = False) -> Column:
+    return strict(F.avg, c, skip_nulls)
 
 
 def exact_sum(c: Column | str, precision: int = 28, scale: int = 6) -> Column:

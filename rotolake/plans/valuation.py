@@ -127,14 +127,17 @@ def value_vs_market(values: DataFrame) -> DataFrame:
 
 def split_sensitivity(values: DataFrame, split_a: int = 61, split_b: int = 64,
                       teams: int = 12, budget: int = 270,
-                      ranks: Sequence[int] = (1, 25, 50, 100)) -> DataFrame:
+                      ranks: Sequence[int] = (1, 25, 50, 100),
+                      keys: Sequence[str] = ("projection_source", "playerid")) -> DataFrame:
     """How batter dollars move between two batting splits, at chosen global ranks.
 
-    Ranks are global over every joined row (all sources together), computed
-    without a single-task window (see ``global_average_rank``).
+    The two splits' rows are paired on ``keys`` (by default the same source
+    and player, so the change is due to the split alone).  Ranks are global
+    over every paired row, computed without a single-task window (see
+    ``global_average_rank``).
     """
     bat = settings_filter(values.where(F.col("stats_type") == "bat"), teams, budget, None)
-    keys = ["projection_source", "playerid"]
+    keys = list(keys)
     a = bat.where(F.col("bat_split") == split_a).select(
         *keys, "player_name", F.col("dollars").alias(f"dollars_{split_a}"))
     b = bat.where(F.col("bat_split") == split_b).select(

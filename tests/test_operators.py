@@ -219,3 +219,8 @@ def test_board_filters(spark):
     assert facet_filter(df, {"owner": [], "pos": []}).count() == 3
     assert range_filter(df, {"stuff": (100, 130), "age": (21, 30)}).count() == 1
     assert text_search(df, "AR", ["name"]).count() == 1
+
+
+def test_strict_sum_can_skip_nulls(spark):
+    df = spark.createDataFrame([("a", 1), ("a", None), ("a", 2)], "k string, x int")
+    assert df.groupBy("k").agg(strict_sum("x", skip_nulls=True).alias("s")).first().s == 3
