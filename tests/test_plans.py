@@ -9,18 +9,13 @@ from __future__ import annotations
 import pytest
 
 from rotolake import jobs
+from rotolake.__main__ import job_names
 from tests.conftest import tables
 
 PER_LEAGUE_BOARDS = {"pitcher_board", "free_agent_screen", "board_range_filter",
                      "pitcher_board_with_values", "batter_board", "board_facet_filter",
                      "board_text_search", "board_sorted_page"}
-PLAN_JOBS = [
-    "batting_standings", "pitching_standings", "overall_standings", "consensus_overall_ranks",
-    "big_spend_profile", "league_spend_split", "owner_spend_history", "reliever_production",
-    "priciest_relievers", "multi_league_standings_history", "value_vs_market",
-    "split_sensitivity", "auction_surplus", "resolve_player_ids", "unmatched_roster_ids",
-    "most_bought_players", "approx_salary_quantiles", *sorted(PER_LEAGUE_BOARDS),
-]
+PLAN_JOBS = job_names()
 
 
 def _plan(df) -> str:
@@ -45,3 +40,11 @@ def test_forecast_scan_reads_only_needed_columns(spark):
 def test_roster_scan_pushes_status_filter(spark):
     plan = _plan(jobs.active_roster(spark, tables("sf0.001")))
     assert "PushedFilters: [IsNotNull(roster_status), EqualTo(roster_status,A)]" in plan
+
+
+def test_every_job_is_listed_by_the_command_line(capsys):
+    from rotolake.__main__ import main
+
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert "overall_standings" in listed and len(listed) == len(PLAN_JOBS) >= 71
