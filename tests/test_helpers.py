@@ -76,3 +76,14 @@ def test_read_sources_prunes_partitions(spark, tmp_path):
     assert sorted(r.v for r in out.collect()) == [1, 2]
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [projection_source#" in plan and "IN (ZiPS,ATC)" in plan
+
+
+def test_schema_check_refuses_a_changed_column_type(spark, tmp_path):
+    import pytest
+
+    from rotolake.sources.tables import SchemaMismatch, read_table
+
+    spark.createDataFrame([(1, "x")], "mlb_id bigint, name string") \
+        .write.parquet(str(tmp_path / "player_ids.parquet"))
+    with pytest.raises(SchemaMismatch, match="mlb_id is bigint, declared string"):
+        read_table(spark, str(tmp_path), "player_ids")
