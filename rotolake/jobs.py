@@ -489,6 +489,11 @@ def expert_rank_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
 STREAM_FILES_PER_BATCH = 200
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """State partitions for a new stream checkpoint: one per core of the cluster."""
+    return max(1, spark.sparkContext.defaultParallelism)
+
+
 @job
 def forecast_stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streams batting forecast pulls into the current-forecast table; returns the table."""
@@ -496,8 +501,8 @@ def forecast_stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     work = work_dir(spark, "forecast_stream_latest")
     pulls = streams.table_stream(spark, tables_dir, "bat_projections")
-    streams.forecast_stream(spark, pulls, f"{work}/current", f"{work}/checkpoint") \
-        .awaitTermination()
+    streams.forecast_stream(spark, pulls, f"{work}/current", f"{work}/checkpoint",
+                            state_partitions=_state_partitions(spark)).awaitTermination()
     current = spark.read.parquet(f"{work}/current")
     return current.select("projection_source", "fangraphs_id", "player_name", "pulled_at",
                           "PA", "R", "HR", "RBI", "SB", "OBP")
@@ -511,8 +516,8 @@ def auction_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = work_dir(spark, "auction_stream_upsert")
     purchases = streams.table_stream(spark, tables_dir, "auction_results",
                                      max_files_per_trigger=STREAM_FILES_PER_BATCH)
-    streams.auction_stream(spark, purchases, f"{work}/rosters", f"{work}/checkpoint") \
-        .awaitTermination()
+    streams.auction_stream(spark, purchases, f"{work}/rosters", f"{work}/checkpoint",
+                           state_partitions=_state_partitions(spark)).awaitTermination()
     table = spark.read.parquet(f"{work}/rosters")
     return table.select("league_id", F.col("season").cast("int"), "cbs_id", "cbs_team_name",
                         "primary_position", "salary", "recorded_at")
@@ -526,7 +531,8 @@ def keeper_file_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame
     work = work_dir(spark, "keeper_file_stream_ingest")
     files = streams.table_stream(spark, tables_dir, "keeper_files")
     streams.keeper_stream(spark, files, f"{work}/keepers", f"{work}/quarantine",
-                          f"{work}/checkpoint").awaitTermination()
+                          f"{work}/checkpoint",
+                          state_partitions=_state_partitions(spark)).awaitTermination()
     rows = streams.read_keeper_stream_table(spark, f"{work}/keepers")
     return rows.select(F.col("league_id").cast("bigint"), F.col("season").cast("int"), "cbs_id",
                        "cbs_player_name", "cbs_team_name", "cbs_team_id", "primary_position",

@@ -52,18 +52,31 @@ def _latest_state(stream: DataFrame, keys: Sequence[str], order_by: str) -> Data
 
 
 def _start(updates: DataFrame, checkpoint: str, sink, available_now: bool,
-           output_mode: str = "update") -> StreamingQuery:
+           output_mode: str = "update", state_partitions: int | None = None) -> StreamingQuery:
+    """Start the query; ``state_partitions`` sets how many state partitions a new
+    checkpoint gets (Structured Streaming keeps that number for the
+    checkpoint's lifetime, taken from the shuffle-partition setting at the
+    first start)."""
     writer = updates.writeStream.outputMode(output_mode) \
         .option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now \
         else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    spark = updates.sparkSession
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
 def forecast_stream(spark: SparkSession, pulls: DataFrame, table_dir: str, checkpoint: str,
                     columns: Sequence[str] = ("player_name", "PA", "R", "HR", "RBI", "SB",
                                               "OBP"),
-                    available_now: bool = True) -> StreamingQuery:
+                    available_now: bool = True,
+                    state_partitions: int | None = None) -> StreamingQuery:
     """Maintain the current forecast per (source, player) from streamed pulls."""
     picked = pulls.select(*FORECAST_KEYS, "pulled_at", *columns)
     latest = _latest_state(picked, FORECAST_KEYS, "pulled_at")
@@ -72,14 +85,15 @@ def forecast_stream(spark: SparkSession, pulls: DataFrame, table_dir: str, check
         sinks.merge_into_partitions(spark, table_dir, batch, FORECAST_KEYS, ["pulled_at"],
                                     partition_by=["projection_source"])
 
-    return _start(latest, checkpoint, upsert, available_now)
+    return _start(latest, checkpoint, upsert, available_now, state_partitions=state_partitions)
 
 
 AUCTION_KEYS = ["league_id", "season", "cbs_id"]
 
 
 def auction_stream(spark: SparkSession, purchases: DataFrame, table_dir: str, checkpoint: str,
-                   available_now: bool = True) -> StreamingQuery:
+                   available_now: bool = True,
+                   state_partitions: int | None = None) -> StreamingQuery:
     """Merge streamed purchases into the roster table: repeats once, corrections applied."""
     cleaned = purchases.select(
         "league_id", "season", "cbs_id", "recorded_at",
@@ -94,12 +108,13 @@ def auction_stream(spark: SparkSession, purchases: DataFrame, table_dir: str, ch
         sinks.merge_into_partitions(spark, table_dir, rows, [*AUCTION_KEYS, "league_bucket"],
                                     ["recorded_at"], partition_by=["season", "league_bucket"])
 
-    return _start(latest, checkpoint, upsert, available_now)
+    return _start(latest, checkpoint, upsert, available_now, state_partitions=state_partitions)
 
 
 def keeper_stream(spark: SparkSession, keeper_files: DataFrame, table_dir: str,
                   quarantine_dir: str, checkpoint: str,
-                  available_now: bool = True) -> StreamingQuery:
+                  available_now: bool = True,
+                  state_partitions: int | None = None) -> StreamingQuery:
     """Flatten keeper documents as they land; each path once; invalid ones quarantined."""
     unique = keeper_files.dropDuplicates(["path"])
 
@@ -116,7 +131,8 @@ def keeper_stream(spark: SparkSession, keeper_files: DataFrame, table_dir: str,
         finally:
             parsed.unpersist()
 
-    return _start(unique, checkpoint, land, available_now, output_mode="append")
+    return _start(unique, checkpoint, land, available_now, output_mode="append",
+                  state_partitions=state_partitions)
 
 
 def read_keeper_stream_table(spark: SparkSession, table_dir: str) -> DataFrame:
