@@ -73,6 +73,7 @@ def forecast_source_partitions(spark: SparkSession, tables_dir: str) -> DataFram
 
 @job
 def projection_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plate appearances per game and each counting stat per plate appearance, per source and batter."""
     t = Tables(spark, tables_dir)
     return fc.projection_rates(fc.current_forecasts(
         t.bat_projections, ["player_name", "PA", "G", "AB", "H", "R", "HR", "RBI", "SB"]))
@@ -80,6 +81,7 @@ def projection_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def category_stat_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current pitching forecasts cut to the scoring categories, with saves plus holds."""
     t = Tables(spark, tables_dir)
     return fc.pitching_category_lines(fc.current_forecasts(
         t.pit_projections, ["player_name", "IP", "W", "SO", "SV", "HLD", "ERA", "WHIP"]))
@@ -87,6 +89,7 @@ def category_stat_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def batting_category_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current batting forecasts cut to the scoring categories and the parts of OBP."""
     t = Tables(spark, tables_dir)
     return fc.batting_category_lines(fc.current_forecasts(
         t.bat_projections, ["player_name", *fc.BATTING_LINE]))
@@ -94,6 +97,7 @@ def batting_category_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def projection_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batters forecast for 400+ PA by every source, by how much three sources disagree on wRC+."""
     t = Tables(spark, tables_dir)
     return fc.projection_disagreement(fc.current_forecasts(
         t.bat_projections, ["player_name", "PA", "wRC_plus"]))
@@ -103,12 +107,14 @@ def projection_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def active_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active roster rows split into batters and pitchers, with MLB and forecast IDs."""
     t = Tables(spark, tables_dir)
     return st.active_roster(t.rosters, t.player_ids)
 
 
 @job
 def batting_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rotisserie batting totals and points per league, forecast source and team."""
     t = Tables(spark, tables_dir)
     return st.batting_standings(st.active_roster(t.rosters, t.player_ids),
                                 fc.current_forecasts(t.bat_projections, st.BAT_TOTALS))
@@ -116,6 +122,7 @@ def batting_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def pitching_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rotisserie pitching totals and points per league, forecast source and team."""
     t = Tables(spark, tables_dir)
     return st.pitching_standings(st.active_roster(t.rosters, t.player_ids),
                                  fc.current_forecasts(t.pit_projections, st.PIT_TOTALS))
@@ -123,29 +130,34 @@ def pitching_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def overall_standings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batting plus pitching points per league, source and team, ranked within each source."""
     return st.overall_standings(batting_standings(spark, tables_dir),
                                 pitching_standings(spark, tables_dir))
 
 
 @job
 def consensus_bat_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per league and team, the batting rank under each of seven sources and their mean."""
     return st.consensus_ranks(batting_standings(spark, tables_dir), "bat_rank",
                               st.BAT_SOURCES)
 
 
 @job
 def consensus_pitch_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per league and team, the pitching rank under six sources and their mean."""
     return st.consensus_ranks(overall_standings(spark, tables_dir), "pitch_rank",
                               st.PIT_SOURCES)
 
 
 @job
 def consensus_overall_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per league and team, the overall rank under six sources and their mean."""
     return st.consensus_ranks(overall_standings(spark, tables_dir), "rank", st.PIT_SOURCES)
 
 
 @job
 def unprojected_roster_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active players with no current forecast of their kind (the null-source group), and why."""
     t = Tables(spark, tables_dir)
     return roles.unprojected_roster_players(
         st.active_roster(t.rosters, t.player_ids),
@@ -154,6 +166,7 @@ def unprojected_roster_players(spark: SparkSession, tables_dir: str) -> DataFram
 
 @job
 def reliever_reclassification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every roster row with its forecast ID and corrected pitcher role."""
     t = Tables(spark, tables_dir)
     return roles.reclassify_relievers(t.rosters, t.player_ids,
                                       fc.current_forecasts(t.pit_projections, ["GS"]))
@@ -161,6 +174,7 @@ def reliever_reclassification(spark: SparkSession, tables_dir: str) -> DataFrame
 
 @job
 def owner_spend_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per current team: batting and pitching share of salary and relief spend after role correction."""
     return sp.owner_spend_current(reliever_reclassification(spark, tables_dir))
 
 
@@ -186,11 +200,13 @@ def historical_rosters_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def team_identity_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Team names used by each league team ID per season, exposing renames."""
     return ro.team_identity_history(Tables(spark, tables_dir).keeper_files)
 
 
 @job
 def keeper_rollover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each rostered player's salary, owner and contract year rolled to next season."""
     return ro.keeper_rollover(Tables(spark, tables_dir).rosters)
 
 
@@ -206,32 +222,38 @@ def auction_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def big_spend_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per league, season and team: top salary and players at 30+ and 40+."""
     return sp.big_spend_profile(_history(Tables(spark, tables_dir)))
 
 
 @job
 def league_spend_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batting and pitching share of money per league and season 2019-2023, plus a mean row."""
     return sp.league_spend_split(_history(Tables(spark, tables_dir)))
 
 
 @job
 def league_spend_split_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The league spending split as whole-percent text."""
     return sp.league_spend_split_percent(league_spend_split(spark, tables_dir))
 
 
 @job
 def owner_spend_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each team's batting share of spending per season, one column per season."""
     return sp.owner_spend_history(_history(Tables(spark, tables_dir)))
 
 
 @job
 def reliever_spend_vs_result(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Relief spend and count per team and season beside its saves-plus-holds result."""
     return sp.reliever_spend_vs_result(_history(Tables(spark, tables_dir)),
                                        _standings_history(Tables(spark, tables_dir)))
 
 
 @job
 def reliever_production(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saves and saves-plus-holds produced by each team's rostered relievers."""
     t = Tables(spark, tables_dir)
     return sp.reliever_production(_history(Tables(spark, tables_dir)), t.player_ids,
                                   t.pitching_actuals)
@@ -239,31 +261,37 @@ def reliever_production(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def priciest_relievers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Relievers whose salary rank in their league-season is below 5."""
     return sp.priciest_relievers(_history(Tables(spark, tables_dir)))
 
 
 @job
 def reliever_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per league and season: average and top reliever salary and counts at 10, 15 and 20."""
     return sp.reliever_market(_history(Tables(spark, tables_dir)))
 
 
 @job
 def cross_league_player_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per season and player: purchases across leagues and the price paid."""
     return sp.cross_league_player_prices(_purchases(Tables(spark, tables_dir)))
 
 
 @job
 def approx_salary_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile salary per season and position."""
     return sp.approx_salary_quantiles(_history(Tables(spark, tables_dir)))
 
 
 @job
 def approx_distinct_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate number of distinct players each league has rostered."""
     return sp.approx_distinct_players(_history(Tables(spark, tables_dir)))
 
 
 @job
 def most_bought_players(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 players bought in the most league-seasons."""
     return sp.most_bought_players(_purchases(Tables(spark, tables_dir)))
 
 
@@ -281,16 +309,19 @@ def standings_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def standings_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final standings with one value column per scoring category."""
     return hi.standings_wide(_standings_history(Tables(spark, tables_dir)))
 
 
 @job
 def multi_league_standings_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category points recomputed from scraped values, beside the reported points."""
     return hi.recomputed_points(_standings_history(Tables(spark, tables_dir)))
 
 
 @job
 def season_total_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final points total and place per league, season and team."""
     return hi.season_total_points(_standings_history(Tables(spark, tables_dir)))
 
 
@@ -298,50 +329,59 @@ def season_total_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def player_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ID crosswalk with each player's league rosters attached."""
     t = Tables(spark, tables_dir)
     return ident.player_master(t.player_ids, t.rosters)
 
 
 @job
 def name_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Folded names shared by several recent players (unsafe for matching)."""
     return ident.name_duplicates(Tables(spark, tables_dir).player_ids)
 
 
 @job
 def player_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profile and photo links per player; null when the ID is missing."""
     return ident.player_links(Tables(spark, tables_dir).player_ids)
 
 
 @job
 def player_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player's age in completed years on the as-of date."""
     return ident.player_age(Tables(spark, tables_dir).player_ids)
 
 
 @job
 def unmatched_roster_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """League player IDs the crosswalk cannot resolve, with how often they occur."""
     t = Tables(spark, tables_dir)
     return ident.unmatched_roster_ids(t.rosters, t.auction_results, t.player_ids)
 
 
 @job
 def prospect_id_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each prospect's forecast-site ID paired with its MLB ID."""
     return ident.prospect_id_map(Tables(spark, tables_dir).prospects)
 
 
 @job
 def prospect_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current prospects in rank order with each league's owner, salary and contract year."""
     t = Tables(spark, tables_dir)
     return ident.prospect_board(t.prospects, t.player_ids, t.rosters)
 
 
 @job
 def player_identity_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every provider identifier with the player cluster it belongs to."""
     t = Tables(spark, tables_dir)
     return ident.player_identity_clusters(t.player_ids, t.prospects)
 
 
 @job
 def pitching_actual_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Season pitching actuals cut to the scoring categories, IDs as text."""
     return ident.pitching_actual_lines(Tables(spark, tables_dir).pitching_actuals)
 
 
@@ -359,26 +399,31 @@ def valuation_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def valuation_fetch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per valuation request setting: responses, failures, empties and whether the latest is usable."""
     return va.valuation_fetch_audit(Tables(spark, tables_dir).valuation_payloads)
 
 
 @job
 def value_summary_with_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per player: dollars summarised over sources beside past seasons' dollars."""
     return va.value_summary_with_history(_values(Tables(spark, tables_dir)))
 
 
 @job
 def value_vs_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Within each valuation response: dollar rank, draft-position rank and their gap."""
     return va.value_vs_market(_values(Tables(spark, tables_dir)))
 
 
 @job
 def split_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How batter dollars change between a 61% and a 64% batting split, at global ranks 1, 25, 50, 100."""
     return va.split_sensitivity(_values(Tables(spark, tables_dir)))
 
 
 @job
 def auction_surplus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """This season's auction buys with positive modelled dollars: dollars minus price."""
     t = Tables(spark, tables_dir)
     return va.auction_surplus(_values(Tables(spark, tables_dir)), t.player_ids,
                               _purchases(Tables(spark, tables_dir)))
@@ -386,6 +431,7 @@ def auction_surplus(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def keeper_surplus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """This season's keepers valued against their salary, per valuation response."""
     t = Tables(spark, tables_dir)
     return va.keeper_surplus(_values(Tables(spark, tables_dir)), t.player_ids,
                              _keepers(Tables(spark, tables_dir)))
@@ -395,6 +441,7 @@ def keeper_surplus(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def rank_sheet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every expert ranking sheet as typed rows."""
     from rotolake.sources.sheets import rank_rows
     return rank_rows(Tables(spark, tables_dir).rank_sheets).select(
         "sheet_id", "player_name", "expert_rank", "injury_risk", "blurb", "stuff_plus",
@@ -403,18 +450,21 @@ def rank_sheet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def resolve_player_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranked pitchers of every expert sheet with an MLB ID where one is certain."""
     t = Tables(spark, tables_dir)
     return bd.resolve_player_ids(t.rank_sheets, t.player_ids)
 
 
 @job
 def pitcher_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every ranked pitcher once per league with owner or Free Agent, salary, age and metrics."""
     t = Tables(spark, tables_dir)
     return bd.pitcher_board(resolve_player_ids(spark, tables_dir), t.player_ids, t.rosters)
 
 
 @job
 def free_agent_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unowned ranked pitchers with stuff, location and pitching metrics above 100."""
     return bd.free_agent_screen(pitcher_board(spark, tables_dir)).select(
         "league_id", "sheet_id", "expert_rank", "mlb_id", "name", "age", "stuff_plus",
         "location_plus", "pitching_plus")
@@ -422,12 +472,14 @@ def free_agent_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def board_range_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pitcher board within stuff-metric and age ranges."""
     return bd.pitcher_board_range(pitcher_board(spark, tables_dir)).select(
         "league_id", "sheet_id", "expert_rank", "mlb_id", "age", "stuff_plus")
 
 
 @job
 def pitcher_board_with_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pitcher board with each pitcher's dollar summary and last season's dollars."""
     t = Tables(spark, tables_dir)
     return bd.pitcher_board_with_values(
         pitcher_board(spark, tables_dir), t.player_ids,
@@ -438,6 +490,7 @@ def pitcher_board_with_values(spark: SparkSession, tables_dir: str) -> DataFrame
 
 @job
 def batter_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One source's batting forecasts once per league with dollars, owner, position and age."""
     t = Tables(spark, tables_dir)
     return bd.batter_board(fc.current_forecasts(t.bat_projections,
                                                 ["player_name", *bd.BOARD_STATS, "OBP"]),
@@ -446,16 +499,19 @@ def batter_board(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def board_facet_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The batter board filtered by chosen owners and positions."""
     return bd.board_facet_filter(batter_board(spark, tables_dir))
 
 
 @job
 def board_text_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The batter board searched for a term in name, owner and position."""
     return bd.board_text_search(batter_board(spark, tables_dir))
 
 
 @job
 def board_sorted_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first page of 25 batter-board rows per league, by dollars."""
     return bd.board_sorted_page(batter_board(spark, tables_dir))
 
 
@@ -555,6 +611,7 @@ def pitcher_board_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def post_auction_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per team after the auction: money split, relief spend and bargains bought."""
     t = Tables(spark, tables_dir)
     return rp.post_auction_review(reliever_reclassification(spark, tables_dir), t.rosters,
                                   t.player_ids, _values(t))
@@ -562,6 +619,7 @@ def post_auction_review(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @job
 def draft_prep_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report lines for the coming draft: keepers, spending, reliever market and league-wide lists."""
     t = Tables(spark, tables_dir)
     return rp.draft_prep_report(
         _history(t), _standings_history(t), t.pitching_actuals, t.prospects, _values(t),
