@@ -12,8 +12,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
+SLICE_ROWS = 50_000
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(20240301).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -65,19 +67,20 @@ def spans_hash(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.nda
 def row_slices(batch: pa.RecordBatch, column: int = 0,
                limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Consecutive rows of a batch in slices of about ``limit`` text bytes; long texts come alone."""
-    sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0)
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0)
     total = np.cumsum(sizes.to_numpy(zero_copy_only=False))
     at = 0
     while at < batch.num_rows:
         done = total[at - 1] if at else 0
         to = max(at + 1, int(np.searchsorted(total, done + limit, side="right")))
+        to = min(to, at + SLICE_ROWS)
         yield batch.slice(at, to - at)
         at = to
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All text of a column as one byte array, and where each row begins in it (plus the end)."""
-    column = pa.compute.fill_null(column.cast(pa.large_string()), "")
+    column = pc.fill_null(column.cast(pa.large_string()), "")
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:column.offset + len(column) + 1]
     if column.buffers()[2] is None:
         return np.zeros(0, np.uint8), np.zeros(len(column) + 1, np.int64)

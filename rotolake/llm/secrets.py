@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 #: Kind, pattern, the group whose length counts, its least length.
 PATTERNS = (
     ("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
-    ("access", r"AKIA[A-Z0-9]+", 0, 20),
-    ("hex", r"[0-9a-f]+", 0, 24),
+    ("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
+    ("hex", r"[0-9a-f]{24,}", 0, 24),
 )
 #: Strings that can be secrets without any word before them, if they mix digits and other characters.
 CANDIDATE = r"[A-Za-z0-9+/=_-]{20,}"
@@ -90,9 +90,7 @@ def _placed(value: Column, pattern: str, group: int) -> Column:
 def _matches(value: Column, pattern: str, group: int, least: int, kind: str, rank: int) -> Column:
     kept = F.filter(_placed(value, pattern, group), lambda m: F.length(m["part"]) >= least)
     spans = F.transform(kept, lambda m: _span(m["start"], rank, m["end"], kind))
-    # A run of one character class that is long enough is found at once; texts without one stop here.
-    quick = pattern if group else pattern[:-1] + "{%d,}" % (least - len(pattern.split("[")[0]))
-    return F.when(value.rlike(quick), spans).otherwise(_no_spans())
+    return F.when(value.rlike(pattern), spans).otherwise(_no_spans())
 
 
 def _random_looking(value: Column, allowed: Sequence[str], window: int) -> Column:
