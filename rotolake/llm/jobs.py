@@ -65,7 +65,8 @@ def dialogue_views(spark: SparkSession, tables_dir: str) -> DataFrame:
 def leaked_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The secrets in each document: counts of the known kinds, and all spans."""
     found = secrets.secret_spans(_table(spark, tables_dir, "documents"))
-    counts = [F.size(F.filter("known", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    kinds = F.col("known")["kind"]
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
               for kind, *_ in secrets.PATTERNS]
     return found.select("doc_id", *counts, F.sha2(secrets.spans_text(F.col("known")), 256).alias("base_sha256"),
                         secrets.spans_text(F.col("spans")).alias("spans"))
