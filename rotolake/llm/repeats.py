@@ -40,11 +40,11 @@ def without_repeats(docs: DataFrame, text: str = "text", id_column: str = "doc_i
     Other columns are not read.
     """
     checkpoint_root(docs.sparkSession)
-    rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(id_column), F.lit(_NO_ID)).alias("doc"),
-                       F.hash(text).alias("version"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    rows = docs.select(F.coalesce(F.col(id_column), F.lit(_NO_ID)).alias("doc"), F.hash(text).alias("version"),
+                       F.coalesce(F.col(text), F.lit("")).alias("text"))
     keys = ["doc", "version"]
     total = docs.count() * 20
-    found = map_batches(rows.select(*keys, "text"), lambda batches: _blocks(batches, window),
+    found = map_batches(rows, lambda batches: _blocks(batches, window),
                         "doc bigint, version int, anchor bigint, block bigint, start int, windows int")
     shared = with_group_values(
         found, "anchor", {"first": F.min("doc"), "last": F.max("doc"), "low": F.min("block"), "high": F.max("block")},
@@ -58,20 +58,20 @@ def without_repeats(docs: DataFrame, text: str = "text", id_column: str = "doc_i
 
     ends = indexed.where("first = doc and varied").groupBy(*keys).agg(
         F.collect_list(F.struct("start", "windows")).alias("spans"))
-    windows = map_batches(rows.select(*keys, "text").join(ends, keys).select(*keys, "text", "spans"),
+    # Not stored: the texts dealt out by document here serve the last join as well.
+    windows = map_batches(rows.join(ends, keys).select(*keys, "text", "spans"),
                           lambda batches: _windows(batches, window),
-                          "doc bigint, version int, place int, window binary").checkpoint()
+                          "doc bigint, version int, place int, window binary")
     partly = with_group_values(windows, "window", {"first": F.min("doc")}, total,
                                F.concat(F.col("doc").cast("string"), F.lit(" "), F.col("place").cast("string"))
                                .cast("binary")) \
         .where("first < doc").select(*keys, F.col("place").alias("start"), F.lit(1).alias("windows"))
     spans = factors.unionByName(partly).groupBy(*keys).agg(
         F.sort_array(F.collect_list(F.struct("start", "windows"))).alias("spans"))
-    kind = rows.schema["id"].dataType.simpleString()
-    kept = map_batches(rows.join(spans, keys, "left").select("id", F.col("text").cast("binary").alias("text"), "spans"),
+    kept = map_batches(rows.join(spans, keys, "left").select("doc", F.col("text").cast("binary").alias("text"), "spans"),
                        lambda batches: _kept(batches, window),
-                       f"id {kind}, n_words bigint, n_removed bigint, kept binary")
-    return kept.select(F.col("id").alias(id_column), "n_words", "n_removed", F.col("kept").cast("string").alias("kept_text"))
+                       "doc bigint, n_words bigint, n_removed bigint, kept binary")
+    return kept.select(F.when(F.col("doc") != _NO_ID, F.col("doc")).alias(id_column), "n_words", "n_removed", F.col("kept").cast("string").alias("kept_text"))
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -144,4 +144,4 @@ def _kept(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordB
                 kept.append(b" ".join(left))
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary())],
-                ["id", "n_words", "n_removed", "kept"])
+                ["doc", "n_words", "n_removed", "kept"])
