@@ -58,13 +58,13 @@ def cast_id_text(c: Column | str) -> Column:
 def _latin_fold_table() -> tuple[str, str]:
     """Accented Latin letters and their unaccented base letters.
 
-    Built by rule rather than listed: every letter in the Latin-1 Supplement
-    and Latin Extended-A/B blocks whose canonical decomposition starts with an
+    Built by rule rather than listed: every letter in the Latin-1 Supplement,
+    Latin Extended-A/B and Latin Extended Additional blocks whose canonical decomposition starts with an
     ASCII letter maps to that letter.  Letters without a decomposition (such
     as ``ø`` or ``ł``) are left unchanged.
     """
     src, dst = [], []
-    for code in range(0x00C0, 0x0250):
+    for code in (*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)):
         ch = chr(code)
         base = unicodedata.normalize("NFD", ch)[0]
         if base != ch and base.isascii() and base.isalpha():
@@ -76,6 +76,11 @@ def _latin_fold_table() -> tuple[str, str]:
 FOLD_FROM, FOLD_TO = _latin_fold_table()
 
 
+def trimmed(c: Column | str) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+
+
 def ascii_fold(c: Column | str) -> Column:
     """Replace accented Latin letters by their base letter; case and spaces are kept."""
     return F.translate(_col(c), FOLD_FROM, FOLD_TO)

@@ -437,6 +437,18 @@ def keeper_surplus(spark: SparkSession, tables_dir: str) -> DataFrame:
                              _keepers(Tables(spark, tables_dir)))
 
 
+@job
+def league_spend_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each league's money of this season, keepers and auction, spent on batters and pitchers."""
+    return sp.league_spend_season(_history(Tables(spark, tables_dir)))
+
+
+@job
+def first_team_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each team of a league and season as its first listing names it."""
+    return hi.first_team_listing(Tables(spark, tables_dir).historical_teams)
+
+
 # -- expert sheets and boards ------------------------------------------------
 
 @job
@@ -557,8 +569,7 @@ def forecast_stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     work = work_dir(spark, "forecast_stream_latest")
     pulls = streams.table_stream(spark, tables_dir, "bat_projections")
-    streams.forecast_stream(spark, pulls, f"{work}/current", f"{work}/checkpoint",
-                            state_partitions=_state_partitions(spark)).awaitTermination()
+    streams.forecast_stream(spark, pulls, f"{work}/current", f"{work}/checkpoint").awaitTermination()
     current = spark.read.parquet(f"{work}/current")
     return current.select("projection_source", "fangraphs_id", "player_name", "pulled_at",
                           "PA", "R", "HR", "RBI", "SB", "OBP")
@@ -572,8 +583,7 @@ def auction_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = work_dir(spark, "auction_stream_upsert")
     purchases = streams.table_stream(spark, tables_dir, "auction_results",
                                      max_files_per_trigger=STREAM_FILES_PER_BATCH)
-    streams.auction_stream(spark, purchases, f"{work}/rosters", f"{work}/checkpoint",
-                           state_partitions=_state_partitions(spark)).awaitTermination()
+    streams.auction_stream(spark, purchases, f"{work}/rosters", f"{work}/checkpoint").awaitTermination()
     table = spark.read.parquet(f"{work}/rosters")
     return table.select("league_id", F.col("season").cast("int"), "cbs_id", "cbs_team_name",
                         "primary_position", "salary", "recorded_at")

@@ -47,7 +47,7 @@ def strict_avg(c: Column | str, skip_nulls: bool = False) -> Column:
     return strict(F.avg, c, skip_nulls)
 
 
-def exact_sum(c: Column | str, precision: int = 28, scale: int = 6) -> Column:
+def exact_sum(c: Column | str, precision: int = 28, scale: int = 12) -> Column:
     """Null-guarded sum accumulated as a decimal (exact for forecast counts).
 
     Forecast counts carry one decimal.  Summed as doubles, the result depends

@@ -108,3 +108,14 @@ def left_join_mapped(left: DataFrame, right: DataFrame, left_key: str,
     """Left join where the key has different names; the left name is kept."""
     r = right.where(F.col(right_key).isNotNull()).withColumnRenamed(right_key, "_rk")
     return left.join(r, left[left_key] == r["_rk"], "left").drop("_rk")
+
+
+def once_per_key(keys: DataFrame, items: DataFrame, blocks: int = 64) -> DataFrame:
+    """Every item once per key, for per-league boards that list every ranked player.
+
+    Items are dealt into blocks and each key asks for every block, so both
+    sides meet in an ordinary equi-join whose tasks each hold one block.
+    """
+    dealt = items.withColumn("_block", F.pmod(F.xxhash64(*items.columns), F.lit(blocks)).cast("int"))
+    asked = keys.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    return asked.join(dealt, "_block").drop("_block")

@@ -19,9 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rotolake.functions.expressions import age_years, ascii_fold, round_half_even
-from rotolake.operators.broadcast import expand_per_key
 from rotolake.operators.filters import facet_filter, range_filter, text_search
-from rotolake.operators.joins import lookup_join
+from rotolake.operators.joins import lookup_join, once_per_key
 from rotolake.operators.ranking import sorted_page
 from rotolake.sources.sheets import rank_rows, stuff_rows
 
@@ -75,7 +74,7 @@ def pitcher_board(resolved: DataFrame, player_ids: DataFrame, rosters: DataFrame
                                  "mlb_id", "left_semi")
     ids = ids.drop("season")
     ranked = lookup_join(resolved, ids, ["mlb_id"])
-    per_league = expand_per_key(_leagues(rosters), ranked)
+    per_league = once_per_key(_leagues(rosters), ranked)
     owners = rosters.select("league_id", "cbs_id", F.col("cbs_team_name").alias("_team"),
                             F.col("salary").alias("_salary"),
                             F.col("contract_year").alias("_year"))
@@ -129,7 +128,7 @@ def batter_board(bat_current: DataFrame, values: DataFrame, player_ids: DataFram
         "projection_source", "fangraphs_id", "player_name",
         *[round_half_even(c, 0).alias(c) for c in BOARD_STATS],
         round_half_even("OBP", 3).alias("OBP"))
-    per_league = expand_per_key(_leagues(rosters), fc)
+    per_league = once_per_key(_leagues(rosters), fc)
     ids = player_ids.where(F.col("fangraphs_id").isNotNull() & F.col("cbs_id").isNotNull()) \
         .select("cbs_id", "fangraphs_id")
     owners = lookup_join(rosters.select("league_id", "cbs_id", "cbs_team_name"), ids,

@@ -3,14 +3,14 @@
 Each job writes under an output folder it is given and can be rerun:
 
 * keeper table (partitioned by season), keeper quarantine and a once-per-path
-  archive of the raw documents; a rerun skips seasons already written;
+  archive of the raw documents; later loads add the documents that are new;
 * roster table (partitioned by season and league bucket), merged by league,
   season and player so late corrections replace earlier rows (only touched
   partitions are rewritten), plus a repair report;
 * current forecasts upserted by source and player, one CSV folder per source
   and a snapshot named by its season range;
-* valuations partitioned by source, with failed responses quarantined; a
-  rerun skips responses already loaded;
+* valuations partitioned by source, with failed responses quarantined; of all
+  loads' responses to one setting the latest counts;
 * standings long (by season) and wide;
 * projected standings tables per league, and the consensus rank tables;
 * the resolved expert ranks as a sorted CSV export.
@@ -21,6 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rotolake.functions.expressions import trimmed
 from rotolake.plans import boards, forecasts, history, quality, rosters, standings, valuation
 from rotolake.sources import sinks
 from rotolake.sources.documents import keeper_quarantine, parse_keeper_files
@@ -29,24 +30,17 @@ from rotolake.sources.tables import ddl_schema
 SEASON = "season"
 
 
-def _written_seasons(spark: SparkSession, table_dir: str) -> list[int]:
-    return [int(d.split("=", 1)[1]) for d in sinks.list_dirs(spark, table_dir)
-            if d.startswith(f"{SEASON}=")]
-
-
 def land_keepers(spark: SparkSession, keeper_files: DataFrame, legacy: DataFrame,
                  out_dir: str) -> dict[str, str]:
     """Keeper table by season, quarantine of invalid documents, raw-document archive."""
-    parsed = parse_keeper_files(keeper_files)
-    table = f"{out_dir}/keepers"
-    done = _written_seasons(spark, table)
-    keepers = rosters.keeper_history(keeper_files, legacy)
-    if done:
-        keepers = keepers.where(~F.col(SEASON).isin(done))
-    (keepers.write.mode("append").partitionBy(SEASON).parquet(table))
-    keeper_quarantine(parsed).write.mode("overwrite").parquet(f"{out_dir}/keeper_quarantine")
-    sinks.archive_once(spark, keeper_files.select("path", "landed_at", "content"),
-                       f"{out_dir}/keeper_archive", key="path")
+    table, archive = f"{out_dir}/keepers", f"{out_dir}/keeper_archive"
+    # The archive has every document of every load; the table always follows all of it.
+    sinks.archive_once(spark, keeper_files.select("path", "landed_at", "content"), archive, key="path")
+    files = keeper_files
+    if sinks.is_complete(spark, archive):
+        files = spark.read.schema("path string, landed_at timestamp_ntz, content string").json(archive)
+    rosters.keeper_history(files, legacy).write.mode("overwrite").partitionBy(SEASON).parquet(table)
+    keeper_quarantine(parse_keeper_files(files)).write.mode("overwrite").parquet(f"{out_dir}/keeper_quarantine")
     return {"keepers": table, "quarantine": f"{out_dir}/keeper_quarantine",
             "archive": f"{out_dir}/keeper_archive"}
 
@@ -72,12 +66,12 @@ def land_rosters(spark: SparkSession, auctions: DataFrame, keeper_files: DataFra
     bought = rosters.clean_auction_results(auctions) \
         .select(*rosters.ROSTER_COLUMNS, "recorded_at", F.lit(0).cast("bigint").alias("_row"))
     kept = rosters.keeper_history(keeper_files, legacy) \
-        .withColumn("cbs_team_name", F.trim("cbs_team_name")) \
+        .withColumn("cbs_team_name", trimmed("cbs_team_name")) \
         .select(*rosters.ROSTER_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("recorded_at"))
     # Keeper rows are facts, not versions: each distinct row keeps its own key.
     kept = kept.withColumn("_row", F.xxhash64(*rosters.ROSTER_COLUMNS))
     table = f"{out_dir}/rosters"
-    rows = bought.unionByName(kept).withColumn("league_bucket", sinks.league_bucket())
+    rows = bought.unionByName(kept).withColumn("league_bucket", sinks.roster_bucket())
     sinks.merge_into_partitions(
         spark, table, rows,
         keys=["league_id", "season", "cbs_id", "draft_type", "_row", "league_bucket"],
@@ -103,7 +97,7 @@ def land_forecasts(spark: SparkSession, bat_pulls: DataFrame, pit_pulls: DataFra
     table = f"{out_dir}/forecasts"
     sinks.merge_into_partitions(spark, table, current,
                                 keys=["stats_type", *forecasts.FORECAST_KEYS],
-                                order_by=["pulled_at"], partition_by=["stats_type"])
+                                order_by=["pulled_at"], partition_by=["stats_type", "projection_source"])
     stored = spark.read.parquet(table)
     sinks.write_partitioned_csv(stored, f"{out_dir}/forecast_csv",
                                 ["stats_type", "projection_source"])
@@ -121,17 +115,19 @@ def read_forecast_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def land_valuations(spark: SparkSession, payloads: DataFrame, out_dir: str) -> dict[str, str]:
-    """Valuation rows by source; failed responses quarantined; loaded responses skipped."""
+    """Valuation rows by source, from the latest response of each setting; failed ones quarantined."""
     table = f"{out_dir}/valuations"
-    loaded = f"{out_dir}/valuation_requests"
+    archive = f"{out_dir}/valuation_payloads"
     fresh = payloads
-    if sinks.is_complete(spark, loaded):
-        fresh = payloads.join(spark.read.parquet(loaded), "request_id", "left_anti")
-    rows = valuation.valuation_ingest(fresh, with_categories=True)
-    rows.write.mode("append").partitionBy("projection_source").parquet(table)
-    valuation.valuation_quarantine(fresh).write.mode("append") \
+    if sinks.is_complete(spark, archive):
+        fresh = payloads.join(spark.read.parquet(archive).select("request_id"), "request_id", "left_anti")
+    # One append lands the new responses; what follows is made from all of them and can be repeated.
+    fresh.write.mode("append").parquet(archive)
+    landed = spark.read.parquet(archive)
+    valuation.valuation_ingest(landed, with_categories=True).write.mode("overwrite") \
+        .partitionBy("projection_source").parquet(table)
+    valuation.valuation_quarantine(landed).write.mode("overwrite") \
         .parquet(f"{out_dir}/valuation_quarantine")
-    fresh.select("request_id").write.mode("append").parquet(loaded)
     return {"valuations": table, "quarantine": f"{out_dir}/valuation_quarantine"}
 
 

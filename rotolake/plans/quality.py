@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rotolake.functions.expressions import trimmed
 from rotolake.plans.rosters import ROSTER_KEYS, clean_auction_results
 
 LEAGUE_SEASON = ["league_id", "season"]
@@ -17,7 +18,7 @@ LEAGUE_SEASON = ["league_id", "season"]
 
 def _odd_text() -> Column:
     dt, team = F.col("draft_type"), F.col("cbs_team_name")
-    return (dt != F.trim(dt)) | (team != F.trim(team)) | (dt != F.lit("Auction"))
+    return (dt != trimmed(dt)) | (team != trimmed(team)) | (dt != F.lit("Auction"))
 
 
 def auction_quality_report(auctions: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rotolake.functions.expressions import collapse_outfield, in_list
+from rotolake.functions.expressions import collapse_outfield, in_list, trimmed
 from rotolake.operators.aggregates import latest_per_key
 from rotolake.sources.documents import keeper_records, parse_keeper_files
 
@@ -73,8 +73,8 @@ def clean_auction_results(auctions: DataFrame) -> DataFrame:
     """
     latest = latest_per_key(auctions, ROSTER_KEYS, ["recorded_at"])
     return latest.withColumns({
-        "draft_type": F.initcap(F.trim("draft_type")),
-        "cbs_team_name": F.trim("cbs_team_name"),
+        "draft_type": F.initcap(trimmed("draft_type")),
+        "cbs_team_name": trimmed("cbs_team_name"),
         "primary_position": collapse_outfield("primary_position"),
     })
 
@@ -88,7 +88,7 @@ def historical_rosters(auctions: DataFrame, keeper_files: DataFrame,
     """
     bought = clean_auction_results(auctions).select(*ROSTER_COLUMNS)
     kept = keeper_history(keeper_files, legacy) \
-        .withColumn("cbs_team_name", F.trim("cbs_team_name")).select(*ROSTER_COLUMNS)
+        .withColumn("cbs_team_name", trimmed("cbs_team_name")).select(*ROSTER_COLUMNS)
     return bought.unionByName(kept)
 
 

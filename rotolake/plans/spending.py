@@ -69,6 +69,12 @@ def league_spend_split(rosters: DataFrame, seasons: Sequence[int] = range(2019,
     return grand_summary_row(shares, ["league_id"], ["season"], ["batting_pct", "pitching_pct"])
 
 
+def league_spend_season(rosters: DataFrame, season: int = 2024) -> DataFrame:
+    """Share of one season's money on batters and on pitchers per league."""
+    totals = _split_totals(rosters.where(F.col("season") == season), ["league_id"])
+    return _with_shares(totals).select("league_id", "batting_pct", "pitching_pct")
+
+
 def league_spend_split_percent(split: DataFrame) -> DataFrame:
     """The league spending split as whole-percent text for reports."""
     return split.select("league_id", "season",
@@ -182,7 +188,7 @@ def approx_salary_quantiles(rosters: DataFrame, accuracy: int = 10000) -> DataFr
         F.percentile_approx("salary", 0.9, accuracy).alias("p90"))
 
 
-def approx_distinct_players(rosters: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_players(rosters: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Approximate distinct players each league has rostered (HyperLogLog++)."""
     return rosters.groupBy("league_id").agg(
         F.approx_count_distinct("cbs_id", rsd).alias("players"))

@@ -34,7 +34,7 @@ KEEPER_PATH = r"(\d{4})_keepers\(l(\d+)\)\.json$"
 
 def is_json(text: Column) -> Column:
     """True when ``text`` parses as JSON."""
-    return F.try_parse_json(text).isNotNull()
+    return F.get_json_object(text, "$").isNotNull()
 
 
 def parse_keeper_files(files: DataFrame) -> DataFrame:

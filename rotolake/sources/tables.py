@@ -55,6 +55,8 @@ SCHEMAS: dict[str, str] = {
         "k_pct double, era double, whip double, sv int, hld int"),
     "rank_sheets": (
         "sheet_id bigint, expert string, edition int, sheet_kind string, content string"),
+    "historical_teams": (
+        "listing_no bigint, league_id bigint, season int, cbs_team_name string, owner_name string"),
     "prospects": (
         "minormasterid string, season int, playerid string, mlbamid string, "
         "player_name string, last_name string, position string, org string, "

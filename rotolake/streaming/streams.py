@@ -1,14 +1,13 @@
 """Streaming versions of the forecast, auction and keeper ingests.
 
-* ``forecast_stream``: forecast pulls arrive out of order; a streaming
-  aggregate keeps, per (source, player), the pull with the latest
-  ``pulled_at`` seen so far (a late older pull never replaces it) and each
-  batch's changed keys are merged into the current-forecast table.
+* ``forecast_stream``: forecast pulls arrive out of order; each batch is merged
+  into the current-forecast table, where the pull with the latest
+  ``pulled_at`` stays (a late older pull never replaces it).
 * ``auction_stream``: purchases arrive with repeats and late salary
-  corrections; state is keyed by (league, season, player), so one hot lobby
-  league spreads over all state partitions, and ``max_files_per_trigger``
-  bounds each batch.  Changes are merged into the roster table, rewriting
-  only the (season, league bucket) folders a batch touches.
+  corrections and are merged into the roster table in the same way, rewriting
+  only the (season, bucket) folders a batch touches; ``max_files_per_trigger``
+  bounds each batch.  The tables hold all that a merge needs, so these two
+  streams keep no state of their own.
 * ``keeper_stream``: landed keeper documents are de-duplicated by path (a
   path seen twice is processed once, also across restarts), valid documents
   are flattened into the keeper table by season and invalid ones quarantined.
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rotolake.functions.expressions import collapse_outfield
+from rotolake.functions.expressions import collapse_outfield, trimmed
 from rotolake.plans.forecasts import FORECAST_KEYS
 from rotolake.sources import sinks
 from rotolake.sources.documents import keeper_quarantine, keeper_records, parse_keeper_files
@@ -33,24 +32,18 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of table ``name`` as they land, under its declared schema.
 
-    Files land either in a folder ``<tables_dir>/<name>/`` or directly in
-    ``tables_dir`` as ``<name>*.parquet``.
+    Files land either in a folder ``<tables_dir>/<name>/`` or
+    ``<tables_dir>/<name>.parquet/``, or directly in ``tables_dir`` as ``<name>*.parquet``.
     """
     reader = spark.readStream.schema(declared_schema(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    folder = f"{tables_dir.rstrip('/')}/{name}"
-    if sinks.path_exists(spark, folder) and not folder.endswith(".parquet"):
-        return reader.parquet(folder)
+    for folder in (f"{tables_dir.rstrip('/')}/{name}", f"{tables_dir.rstrip('/')}/{name}.parquet"):
+        if sinks.is_folder(spark, folder):
+            return reader.parquet(folder)
     return reader.option("pathGlobFilter", f"{name}*.parquet").parquet(tables_dir)
 
 
-def _latest_state(stream: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
-    rest = [c for c in stream.columns if c not in keys and c != order_by]
-    return stream.groupBy(*keys).agg(F.max(F.struct(order_by, *rest)).alias("_latest")) \
-        .select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in [order_by, *rest]])
-
-
 def _start(updates: DataFrame, checkpoint: str, sink, available_now: bool,
            output_mode: str = "update", state_partitions: int | None = None) -> StreamingQuery:
     """Start the query; ``state_partitions`` sets how many state partitions a new
@@ -75,40 +68,36 @@ def _start(updates: DataFrame, checkpoint: str, sink, available_now: bool,
 def forecast_stream(spark: SparkSession, pulls: DataFrame, table_dir: str, checkpoint: str,
                     columns: Sequence[str] = ("player_name", "PA", "R", "HR", "RBI", "SB",
                                               "OBP"),
-                    available_now: bool = True,
-                    state_partitions: int | None = None) -> StreamingQuery:
+                    available_now: bool = True) -> StreamingQuery:
     """Maintain the current forecast per (source, player) from streamed pulls."""
     picked = pulls.select(*FORECAST_KEYS, "pulled_at", *columns)
-    latest = _latest_state(picked, FORECAST_KEYS, "pulled_at")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         sinks.merge_into_partitions(spark, table_dir, batch, FORECAST_KEYS, ["pulled_at"],
                                     partition_by=["projection_source"])
 
-    return _start(latest, checkpoint, upsert, available_now, state_partitions=state_partitions)
+    return _start(picked, checkpoint, upsert, available_now)
 
 
 AUCTION_KEYS = ["league_id", "season", "cbs_id"]
 
 
 def auction_stream(spark: SparkSession, purchases: DataFrame, table_dir: str, checkpoint: str,
-                   available_now: bool = True,
-                   state_partitions: int | None = None) -> StreamingQuery:
+                   available_now: bool = True) -> StreamingQuery:
     """Merge streamed purchases into the roster table: repeats once, corrections applied."""
     cleaned = purchases.select(
         "league_id", "season", "cbs_id", "recorded_at",
-        F.initcap(F.trim("draft_type")).alias("draft_type"),
-        F.trim("cbs_team_name").alias("cbs_team_name"),
+        F.initcap(trimmed("draft_type")).alias("draft_type"),
+        trimmed("cbs_team_name").alias("cbs_team_name"),
         collapse_outfield("primary_position").alias("primary_position"),
         "cbs_player_name", "salary", "contract_year")
-    latest = _latest_state(cleaned, AUCTION_KEYS, "recorded_at")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("league_bucket", sinks.league_bucket())
+        rows = batch.withColumn("league_bucket", sinks.roster_bucket())
         sinks.merge_into_partitions(spark, table_dir, rows, [*AUCTION_KEYS, "league_bucket"],
                                     ["recorded_at"], partition_by=["season", "league_bucket"])
 
-    return _start(latest, checkpoint, upsert, available_now, state_partitions=state_partitions)
+    return _start(cleaned, checkpoint, upsert, available_now)
 
 
 def keeper_stream(spark: SparkSession, keeper_files: DataFrame, table_dir: str,
