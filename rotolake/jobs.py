@@ -23,7 +23,7 @@ from rotolake.plans import rosters as ro
 from rotolake.plans import spending as sp
 from rotolake.plans import standings as st
 from rotolake.plans import valuation as va
-from rotolake.plans import landing
+from rotolake.plans import landing, market
 from rotolake.session import work_dir
 from rotolake.sources.sinks import write_by_key
 from rotolake.sources.tables import Tables, job
@@ -449,6 +449,50 @@ def first_team_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hi.first_team_listing(Tables(spark, tables_dir).historical_teams)
 
 
+# -- prices in context -------------------------------------------------------
+
+@job
+def forecast_value_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each player's forecast line beside draft position and dollars, with both ranks and their gap."""
+    t = Tables(spark, tables_dir)
+    return market.forecast_value_lines(fc.forecast_ingest(t.bat_projections, t.pit_projections), _values(t))
+
+
+@job
+def reliever_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every rostered reliever since 2022 with salary, contract and that season's pitching line."""
+    t = Tables(spark, tables_dir)
+    return market.reliever_detail(_history(t), t.player_ids, t.pitching_actuals)
+
+
+@job
+def prospect_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listed prospect's price, contract and owner in every league that held them that season."""
+    t = Tables(spark, tables_dir)
+    return market.prospect_prices(t.prospects, _history(t), t.player_ids)
+
+
+@job
+def spending_and_finish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every team of a past season spent its money beside where it finished."""
+    t = Tables(spark, tables_dir)
+    return market.spending_and_finish(_history(t), season_total_points(spark, tables_dir))
+
+
+@job
+def keeper_value_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keepers' salaries against the dollars they turned out to be worth, per league and season."""
+    t = Tables(spark, tables_dir)
+    return market.keeper_value_history(_keepers(t), t.player_ids, _values(t))
+
+
+@job
+def inflated_auction_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prices of the players still open in each league once keepers are paid for."""
+    t = Tables(spark, tables_dir)
+    return market.inflated_auction_prices(_keepers(t), t.rosters, t.player_ids, _values(t))
+
+
 # -- expert sheets and boards ------------------------------------------------
 
 @job

@@ -23,7 +23,8 @@ def test_job_matches_reference_sql(spark, name, scale):
 VALUATION_JOBS = ["valuation_ingest", "valuation_fetch_audit", "value_vs_market",
                   "value_summary_with_history", "split_sensitivity", "auction_surplus",
                   "keeper_surplus", "batter_board", "board_facet_filter", "board_text_search",
-                  "board_sorted_page", "post_auction_review", "most_bought_players"]
+                  "board_sorted_page", "post_auction_review", "most_bought_players", "forecast_value_lines",
+                  "keeper_value_history", "inflated_auction_prices"]
 
 
 @pytest.mark.parametrize("name", VALUATION_JOBS)
