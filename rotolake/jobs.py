@@ -3,8 +3,11 @@
 ``tables_dir`` is a folder holding the league tables as ``<name>.parquet``
 (see ``rotolake.sources.tables.SCHEMAS``).  Each function loads what it
 needs with schema checks, runs the plan and returns the result DataFrame
-without collecting it.  Parameters that a league sets (team count, budget,
-batting split, the as-of date) have keyword defaults.
+without collecting it.  Jobs that write tables take the folder as ``out_dir``;
+a later run into the same folder adds to what is stored there.  Without it
+each run has a new folder under the shared checkpoint folder.  Boards and
+valuations take their settings (source, team count, budget, batting split,
+filters, page) as keywords.
 """
 
 from __future__ import annotations
@@ -52,21 +55,21 @@ def _standings_history(t: Tables) -> DataFrame:
 
 
 @job
-def forecast_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def forecast_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lands current forecasts (upsert, per-source CSV, snapshot) and returns them."""
     t = Tables(spark, tables_dir)
     out = landing.land_forecasts(spark, t.bat_projections, t.pit_projections,
-                                 work_dir(spark, "forecast_ingest"))
+                                 out_dir or work_dir(spark, "forecast_ingest"))
     return spark.read.parquet(out["forecasts"]).select(
         "stats_type", *fc.COMMON, *fc.INGEST_STATS)
 
 
 @job
-def forecast_source_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def forecast_source_partitions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Exports current forecasts as per-source CSV folders and reads them back."""
     t = Tables(spark, tables_dir)
     out = landing.land_forecasts(spark, t.bat_projections, t.pit_projections,
-                                 work_dir(spark, "forecast_source_partitions"))
+                                 out_dir or work_dir(spark, "forecast_source_partitions"))
     return landing.read_forecast_csv(spark, out["csv"]).select(
         "stats_type", "projection_source", "fangraphs_id", "player_name", "pulled_at")
 
@@ -181,20 +184,20 @@ def owner_spend_current(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- keepers and roster history ----------------------------------------------
 
 @job
-def keeper_history_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+def keeper_history_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lands the keeper table (by season), its quarantine and archive; returns the table."""
     t = Tables(spark, tables_dir)
     out = landing.land_keepers(spark, t.keeper_files, t.legacy_keepers,
-                               work_dir(spark, "keeper_history_build"))
+                               out_dir or work_dir(spark, "keeper_history_build"))
     return landing.read_keepers(spark, out["keepers"])
 
 
 @job
-def historical_rosters_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+def historical_rosters_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lands the roster table (upsert by league, season, player) and returns it."""
     t = Tables(spark, tables_dir)
     out = landing.land_rosters(spark, t.auction_results, t.keeper_files, t.legacy_keepers,
-                               work_dir(spark, "historical_rosters_build"))
+                               out_dir or work_dir(spark, "historical_rosters_build"))
     return landing.read_rosters(spark, out["rosters"])
 
 
@@ -211,10 +214,10 @@ def keeper_rollover(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 @job
-def auction_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def auction_quality_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes the quarantine of repeated, superseded and flawed purchases; returns the counts."""
     t = Tables(spark, tables_dir)
-    landing.land_auction_quarantine(t.auction_results, work_dir(spark, "auction_quality_report"))
+    landing.land_auction_quarantine(t.auction_results, out_dir or work_dir(spark, "auction_quality_report"))
     return qa.auction_quality_report(t.auction_results)
 
 
@@ -298,10 +301,10 @@ def most_bought_players(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- standings history -------------------------------------------------------
 
 @job
-def standings_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+def standings_history_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lands standings long (by season) and wide; returns the long table."""
     t = Tables(spark, tables_dir)
-    out = landing.land_standings(spark, t.team_standings, work_dir(spark, "standings_history_load"))
+    out = landing.land_standings(spark, t.team_standings, out_dir or work_dir(spark, "standings_history_load"))
     return spark.read.parquet(out["standings"]).select(
         "league_id", F.col("season").cast("int"), "cbs_team_name", "stat_type", "value",
         "stat_rank", "scraped_at")
@@ -388,10 +391,10 @@ def pitching_actual_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- valuations --------------------------------------------------------------
 
 @job
-def valuation_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def valuation_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Lands valuations by source (quarantining failures); returns the valuation rows."""
     t = Tables(spark, tables_dir)
-    out = landing.land_valuations(spark, t.valuation_payloads, work_dir(spark, "valuation_ingest"))
+    out = landing.land_valuations(spark, t.valuation_payloads, out_dir or work_dir(spark, "valuation_ingest"))
     return spark.read.parquet(out["valuations"]).select(
         *[F.col(c).cast("string").alias(c) if c == "projection_source" else F.col(c)
           for c in va.VALUE_COLUMNS])
@@ -404,9 +407,10 @@ def valuation_fetch_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 @job
-def value_summary_with_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def value_summary_with_history(spark: SparkSession, tables_dir: str, teams: int = 12, budget: int = 270,
+                               bat_split: int = 60) -> DataFrame:
     """Per player: dollars summarised over sources beside past seasons' dollars."""
-    return va.value_summary_with_history(_values(Tables(spark, tables_dir)))
+    return va.value_summary_with_history(_values(Tables(spark, tables_dir)), teams, budget, bat_split)
 
 
 @job
@@ -496,26 +500,25 @@ def inflated_auction_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- expert sheets and boards ------------------------------------------------
 
 @job
-def rank_sheet_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every expert ranking sheet as typed rows."""
-    from rotolake.sources.sheets import rank_rows
-    return rank_rows(Tables(spark, tables_dir).rank_sheets).select(
+def rank_sheet_rows(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every expert ranking sheet as typed rows; writes the lines that do not fit to a quarantine."""
+    return landing.land_rank_sheets(Tables(spark, tables_dir).rank_sheets,
+                                    out_dir or work_dir(spark, "rank_sheet_rows")).select(
         "sheet_id", "player_name", "expert_rank", "injury_risk", "blurb", "stuff_plus",
         "location_plus", "pitching_plus", "dollars")
 
 
 @job
-def resolve_player_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ranked pitchers of every expert sheet with an MLB ID where one is certain."""
-    t = Tables(spark, tables_dir)
-    return bd.resolve_player_ids(t.rank_sheets, t.player_ids)
+def resolve_player_ids(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ranked pitchers of every expert sheet with an MLB ID where one is certain; exports them as sorted CSV."""
+    return expert_rank_resolution(spark, tables_dir, out_dir)
 
 
 @job
 def pitcher_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every ranked pitcher once per league with owner or Free Agent, salary, age and metrics."""
     t = Tables(spark, tables_dir)
-    return bd.pitcher_board(resolve_player_ids(spark, tables_dir), t.player_ids, t.rosters)
+    return bd.pitcher_board(bd.resolve_player_ids(t.rank_sheets, t.player_ids), t.player_ids, t.rosters)
 
 
 @job
@@ -527,9 +530,10 @@ def free_agent_screen(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 @job
-def board_range_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+def board_range_filter(spark: SparkSession, tables_dir: str, stuff: tuple[float, float] = (100, 130),
+                       age: tuple[int, int] = (21, 30)) -> DataFrame:
     """The pitcher board within stuff-metric and age ranges."""
-    return bd.pitcher_board_range(pitcher_board(spark, tables_dir)).select(
+    return bd.pitcher_board_range(pitcher_board(spark, tables_dir), stuff, age).select(
         "league_id", "sheet_id", "expert_rank", "mlb_id", "age", "stuff_plus")
 
 
@@ -545,52 +549,54 @@ def pitcher_board_with_values(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 @job
-def batter_board(spark: SparkSession, tables_dir: str) -> DataFrame:
+def batter_board(spark: SparkSession, tables_dir: str, source: str = "Steamer", teams: int = 12, budget: int = 270,
+                 bat_split: int = 60) -> DataFrame:
     """One source's batting forecasts once per league with dollars, owner, position and age."""
     t = Tables(spark, tables_dir)
     return bd.batter_board(fc.current_forecasts(t.bat_projections,
                                                 ["player_name", *bd.BOARD_STATS, "OBP"]),
-                           _values(Tables(spark, tables_dir)), t.player_ids, t.rosters)
+                           _values(t), t.player_ids, t.rosters, source, teams, budget, bat_split)
 
 
 @job
-def board_facet_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The batter board filtered by chosen owners and positions."""
-    return bd.board_facet_filter(batter_board(spark, tables_dir))
+def board_facet_filter(spark: SparkSession, tables_dir: str, owners: tuple[str, ...] = ("Free Agent",),
+                       positions: tuple[str, ...] = ("OF", "SS"), **board) -> DataFrame:
+    """The batter board (its settings in ``board``) filtered by chosen owners and positions."""
+    return bd.board_facet_filter(batter_board(spark, tables_dir, **board), owners, positions)
 
 
 @job
-def board_text_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The batter board searched for a term in name, owner and position."""
-    return bd.board_text_search(batter_board(spark, tables_dir))
+def board_text_search(spark: SparkSession, tables_dir: str, term: str = "ar", **board) -> DataFrame:
+    """The batter board (its settings in ``board``) searched for a term in name, owner and position."""
+    return bd.board_text_search(batter_board(spark, tables_dir, **board), term)
 
 
 @job
-def board_sorted_page(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The first page of 25 batter-board rows per league, by dollars."""
-    return bd.board_sorted_page(batter_board(spark, tables_dir))
+def board_sorted_page(spark: SparkSession, tables_dir: str, page: int = 1, page_size: int = 25, **board) -> DataFrame:
+    """One page of batter-board rows per league, by dollars; ``board`` holds the board's settings."""
+    return bd.board_sorted_page(batter_board(spark, tables_dir, **board), page, page_size)
 
 
 @job
-def projected_standings_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+def projected_standings_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes batting, pitching, per-league and consensus standings; returns the standings."""
     t = Tables(spark, tables_dir)
     out = landing.publish_projected_standings(
         spark, st.active_roster(t.rosters, t.player_ids),
         fc.current_forecasts(t.bat_projections, st.BAT_TOTALS),
         fc.current_forecasts(t.pit_projections, st.PIT_TOTALS),
-        work_dir(spark, "projected_standings_refresh"))
+        out_dir or work_dir(spark, "projected_standings_refresh"))
     return spark.read.parquet(out["standings"]).select(
         F.col("league_id").cast("bigint"), "projection_source", "cbs_team_name", "bat_points",
         "pitch_points", "total_points", "bat_rank", "pitch_rank", "rank")
 
 
 @job
-def expert_rank_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
+def expert_rank_resolution(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes the resolved expert ranks (sorted CSV export and table); returns them."""
     t = Tables(spark, tables_dir)
     out = landing.export_expert_ranks(spark, t.rank_sheets, t.player_ids,
-                                      work_dir(spark, "expert_rank_resolution"))
+                                      out_dir or work_dir(spark, "expert_rank_resolution"))
     return spark.read.parquet(out["expert_ranks"])
 
 
@@ -607,11 +613,11 @@ def _state_partitions(spark: SparkSession) -> int:
 
 
 @job
-def forecast_stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def forecast_stream_latest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streams batting forecast pulls into the current-forecast table; returns the table."""
     from rotolake.streaming import streams
 
-    work = work_dir(spark, "forecast_stream_latest")
+    work = out_dir or work_dir(spark, "forecast_stream_latest")
     pulls = streams.table_stream(spark, tables_dir, "bat_projections")
     streams.forecast_stream(spark, pulls, f"{work}/current", f"{work}/checkpoint").awaitTermination()
     current = spark.read.parquet(f"{work}/current")
@@ -620,11 +626,11 @@ def forecast_stream_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 @job
-def auction_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def auction_stream_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streams purchases into the roster table (repeats once, corrections applied)."""
     from rotolake.streaming import streams
 
-    work = work_dir(spark, "auction_stream_upsert")
+    work = out_dir or work_dir(spark, "auction_stream_upsert")
     purchases = streams.table_stream(spark, tables_dir, "auction_results",
                                      max_files_per_trigger=STREAM_FILES_PER_BATCH)
     streams.auction_stream(spark, purchases, f"{work}/rosters", f"{work}/checkpoint").awaitTermination()
@@ -634,11 +640,11 @@ def auction_stream_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 @job
-def keeper_file_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def keeper_file_stream_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Streams landed keeper documents into the keeper table; returns the keeper rows."""
     from rotolake.streaming import streams
 
-    work = work_dir(spark, "keeper_file_stream_ingest")
+    work = out_dir or work_dir(spark, "keeper_file_stream_ingest")
     files = streams.table_stream(spark, tables_dir, "keeper_files")
     streams.keeper_stream(spark, files, f"{work}/keepers", f"{work}/quarantine",
                           f"{work}/checkpoint",
@@ -652,12 +658,12 @@ def keeper_file_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame
 # -- reports -----------------------------------------------------------------
 
 @job
-def pitcher_board_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+def pitcher_board_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Builds the per-league pitcher board with dollars and links, written by league."""
     t = Tables(spark, tables_dir)
     board = rp.pitcher_board_build(pitcher_board(spark, tables_dir), t.player_ids,
                                    va.value_summary_with_history(_values(t)))
-    out = work_dir(spark, "pitcher_board_build")
+    out = out_dir or work_dir(spark, "pitcher_board_build")
     write_by_key(board, out, ["league_id"], ["sheet_id", "expert_rank"])
     return spark.read.parquet(out).select(F.col("league_id").cast("bigint"),
                                           *[c for c in board.columns if c != "league_id"])

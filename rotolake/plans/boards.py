@@ -128,7 +128,6 @@ def batter_board(bat_current: DataFrame, values: DataFrame, player_ids: DataFram
         "projection_source", "fangraphs_id", "player_name",
         *[round_half_even(c, 0).alias(c) for c in BOARD_STATS],
         round_half_even("OBP", 3).alias("OBP"))
-    per_league = once_per_key(_leagues(rosters), fc)
     ids = player_ids.where(F.col("fangraphs_id").isNotNull() & F.col("cbs_id").isNotNull()) \
         .select("cbs_id", "fangraphs_id")
     owners = lookup_join(rosters.select("league_id", "cbs_id", "cbs_team_name"), ids,
@@ -141,9 +140,9 @@ def batter_board(bat_current: DataFrame, values: DataFrame, player_ids: DataFram
                         & (F.col("bat_split") == bat_split)) \
         .select(F.col("playerid").alias("fangraphs_id"), "pos",
                 round_half_even("dollars", 1).alias("dollars"))
-    board = lookup_join(per_league, owners, ["league_id", "fangraphs_id"])
-    board = lookup_join(board, vals, ["fangraphs_id"])
-    board = lookup_join(board, births, ["fangraphs_id"])
+    # What does not depend on the league is joined before rows are multiplied by it.
+    players = lookup_join(lookup_join(fc, vals, ["fangraphs_id"]), births, ["fangraphs_id"])
+    board = lookup_join(once_per_key(_leagues(rosters), players), owners, ["league_id", "fangraphs_id"])
     return board.select(
         "league_id", "projection_source", "fangraphs_id", "player_name",
         F.coalesce("_owner", F.lit("Free Agent")).alias("owner"), "pos",

@@ -25,6 +25,7 @@ from rotolake.functions.expressions import trimmed
 from rotolake.plans import boards, forecasts, history, quality, rosters, standings, valuation
 from rotolake.sources import sinks
 from rotolake.sources.documents import keeper_quarantine, parse_keeper_files
+from rotolake.sources.sheets import parse_sheets
 from rotolake.sources.tables import ddl_schema
 
 SEASON = "season"
@@ -169,17 +170,22 @@ def publish_projected_standings(spark: SparkSession, roster: DataFrame, bat_curr
 def export_expert_ranks(spark: SparkSession, sheets: DataFrame, player_ids: DataFrame,
                         out_dir: str) -> dict[str, str]:
     """Resolved expert ranks as CSV sorted by sheet and rank, with the sheet quarantine."""
-    from rotolake.sources.sheets import parse_sheets
-
-    resolved = boards.resolve_player_ids(sheets, player_ids)
+    boards.resolve_player_ids(sheets, player_ids).write.mode("overwrite").parquet(f"{out_dir}/expert_ranks")
+    resolved = spark.read.parquet(f"{out_dir}/expert_ranks")
     sinks.write_sorted_csv(resolved.drop("injury_risk"), f"{out_dir}/expert_ranks_csv",
                            ["sheet_id", "expert_rank", "player_name"])
-    resolved.write.mode("overwrite").parquet(f"{out_dir}/expert_ranks")
     quarantined = parse_sheets(sheets, "ranks")[1].unionByName(parse_sheets(sheets, "stuff")[1])
     quarantined.write.mode("overwrite").parquet(f"{out_dir}/sheet_quarantine")
     return {"expert_ranks": f"{out_dir}/expert_ranks", "csv": f"{out_dir}/expert_ranks_csv"}
 
 
+def land_rank_sheets(sheets: DataFrame, out_dir: str) -> DataFrame:
+    """Typed rows of every ranking sheet; the lines that do not fit are written to ``sheet_quarantine``."""
+    rows, quarantined = parse_sheets(sheets, "ranks")
+    quarantined.write.mode("overwrite").parquet(f"{out_dir}/sheet_quarantine")
+    return rows
+
+
 def land_auction_quarantine(auctions: DataFrame, out_dir: str) -> str:
     quality.auction_quarantine(auctions).write.mode("overwrite") \
         .parquet(f"{out_dir}/auction_quarantine")

@@ -18,7 +18,7 @@ from rotolake.functions.expressions import HISTORY_SEASONS, source_label
 from rotolake.operators.aggregates import latest_per_key
 from rotolake.operators.joins import lookup_join
 from rotolake.operators.ranking import global_average_rank, with_average_rank, with_average_ranks
-from rotolake.sources.documents import CATEGORY_COLUMNS, parse_valuation_payloads
+from rotolake.sources.documents import parse_valuation_payloads
 
 SETTING = ["source_code", "stats_type", "teams", "budget", "bat_split"]
 VALUE_COLUMNS = ["request_id", "projection_source", "stats_type", "teams", "budget",
@@ -39,21 +39,27 @@ def valuation_ingest(payloads: DataFrame, with_categories: bool = False) -> Data
 
     The winning response per setting is chosen on a narrow projection (no
     bodies), and only winners are exploded into player rows.  With
-    ``with_categories`` the per-category values (``m…`` columns) that the
-    service returns are kept as extra columns.
+    ``with_categories`` all per-category values (``m…``) that the service
+    returned are kept in the map ``categories``.
     """
     usable = _status(payloads).where("usable").select("request_id", "fetched_at", *SETTING)
     winners = latest_per_key(usable, SETTING, ["fetched_at", "request_id"]).select("request_id")
     chosen = parse_valuation_payloads(payloads.join(winners, "request_id", "left_semi"))
     rows = chosen.select("request_id", *SETTING, F.explode("resp.data").alias("d"))
-    extra = [F.col(f"d.{m}").alias(m) for m in CATEGORY_COLUMNS] if with_categories else []
+    categories = F.transform_values(F.map_filter("d", lambda name, _: name.rlike("^m[A-Z]")),
+                                    lambda _, value: value.try_cast("double"))
+    extra = [categories.alias("categories")] if with_categories else []
+
+    def number(name: str):
+        return F.col("d")[name].try_cast("double")
+
     return rows.select(
         "request_id", source_label("source_code").alias("projection_source"), "stats_type",
         "teams", "budget", "bat_split",
-        F.col("d.playerid").alias("playerid"), F.col("d.Team").alias("team"),
-        F.col("d.PlayerName").alias("player_name"), F.col("d.POS").alias("pos"),
-        F.col("d.ADP").alias("adp"), F.col("d.Dollars").alias("dollars"),
-        F.col("d.Adjusted").alias("adjusted"), F.col("d.Cost").alias("cost"), *extra)
+        F.col("d")["playerid"].alias("playerid"), F.col("d")["Team"].alias("team"),
+        F.col("d")["PlayerName"].alias("player_name"), F.col("d")["POS"].alias("pos"),
+        number("ADP").alias("adp"), number("Dollars").alias("dollars"),
+        number("Adjusted").alias("adjusted"), number("Cost").alias("cost"), *extra)
 
 
 def valuation_quarantine(payloads: DataFrame) -> DataFrame:

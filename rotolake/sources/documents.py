@@ -79,22 +79,8 @@ def keeper_quarantine(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col("valid")).select("path", "landed_at", "reason")
 
 
-VALUATION_RECORD = T.StructType([
-    T.StructField("playerid", _S), T.StructField("Name", _S), T.StructField("Team", _S),
-    T.StructField("PlayerName", _S), T.StructField("POS", _S),
-    T.StructField("ADP", T.DoubleType()),
-    *[T.StructField(m, T.DoubleType()) for m in (
-        "mRBI", "mR", "mSB", "mHR", "mOBP", "mW", "mSO", "mSV", "mERA", "mWHIP")],
-    T.StructField("PTS", T.DoubleType()), T.StructField("aPOS", T.DoubleType()),
-    T.StructField("FPTS", T.DoubleType()), T.StructField("Dollars", T.DoubleType()),
-    T.StructField("Adjusted", T.DoubleType()), T.StructField("Cost", T.DoubleType()),
-    T.StructField("cPOS", _S),
-])
-VALUATION_RESPONSE = T.StructType([
-    T.StructField("data", T.ArrayType(VALUATION_RECORD)),
-    T.StructField("dollarsLeft", T.DoubleType()),
-])
-CATEGORY_COLUMNS = ("mRBI", "mR", "mSB", "mHR", "mOBP", "mW", "mSO", "mSV", "mERA", "mWHIP")
+#: Players are read as maps: which category columns (``m...``) arrive depends on the league's scoring.
+VALUATION_RESPONSE = T.StructType([T.StructField("data", T.ArrayType(T.MapType(_S, _S)))])
 
 
 def parse_valuation_payloads(payloads: DataFrame) -> DataFrame:

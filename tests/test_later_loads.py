@@ -7,8 +7,10 @@ import datetime
 from pyspark.sql import functions as F
 
 from rotolake.plans.history import first_team_listing
+from rotolake.plans.landing import land_rank_sheets, land_valuations
 from rotolake.plans.spending import league_spend_season
 from rotolake.sources import sinks
+from tests.support import table
 
 
 def _pulls(spark, *rows):
@@ -65,3 +67,22 @@ def test_season_spend_counts_missing_positions_as_batting(spark):
                                  "league_id long, season int, primary_position string, salary int")
     found = {r.league_id: (r.batting_pct, r.pitching_pct) for r in league_spend_season(rows).collect()}
     assert found == {1: (0.75, 0.25), 2: (None, None)}
+
+
+def test_valuations_keep_every_category_that_arrives(spark, tmp_path):
+    body = '{"data": [{"playerid": "1", "PlayerName": "A", "ADP": null, "Dollars": 3.5, "mHR": 1.25, "mTB": -2}]}'
+    payloads = table(spark, "valuation_payloads", [{
+        "request_id": 1, "source_code": "steamer", "stats_type": "bat", "teams": 12, "budget": 270, "bat_split": 60,
+        "status_code": 200, "body": body, "fetched_at": datetime.datetime(2024, 3, 1)}])
+    out = land_valuations(spark, payloads, str(tmp_path))
+    row = spark.read.parquet(out["valuations"]).first()
+    assert (row.dollars, row.adp, row.categories) == (3.5, None, {"mHR": 1.25, "mTB": -2.0})
+
+
+def test_sheet_lines_that_do_not_fit_are_written_to_quarantine(spark, tmp_path):
+    header = "player_name,expert_rank,injury_risk,blurb,stuff_plus,location_plus,pitching_plus,dollars"
+    sheets = table(spark, "rank_sheets", [{
+        "sheet_id": 1, "expert": "e", "edition": 1, "sheet_kind": "ranks",
+        "content": f"{header}\r\nA,1,,,1,2,3,4\r\nB,first,,,1,2,3,4\r\n"}])
+    assert [r.player_name for r in land_rank_sheets(sheets, str(tmp_path)).collect()] == ["A"]
+    assert [r.line for r in spark.read.parquet(f"{tmp_path}/sheet_quarantine").collect()] == ["B,first,,,1,2,3,4"]
