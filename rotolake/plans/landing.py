@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from rotolake.functions.expressions import trimmed
 from rotolake.plans import boards, forecasts, history, quality, rosters, standings, valuation
+from rotolake.session import checkpoint_root
 from rotolake.sources import sinks
-from rotolake.sources.documents import keeper_quarantine, parse_keeper_files
+from rotolake.sources.documents import CATEGORY_COLUMNS, keeper_quarantine, parse_keeper_files
 from rotolake.sources.sheets import parse_sheets
 from rotolake.sources.tables import ddl_schema
 
@@ -125,8 +126,13 @@ def land_valuations(spark: SparkSession, payloads: DataFrame, out_dir: str) -> d
     # One append lands the new responses; what follows is made from all of them and can be repeated.
     fresh.write.mode("append").parquet(archive)
     landed = spark.read.parquet(archive)
-    valuation.valuation_ingest(landed, with_categories=True).write.mode("overwrite") \
-        .partitionBy("projection_source").parquet(table)
+    checkpoint_root(spark)
+    rows = valuation.valuation_ingest(landed, with_categories=True).checkpoint()
+    # Few names: the scoring categories of all leagues.
+    found = {r[0] for r in rows.select(F.explode(F.map_keys("categories"))).distinct().collect()}
+    names = [*CATEGORY_COLUMNS, *sorted(found.difference(CATEGORY_COLUMNS))]
+    rows.select(*valuation.VALUE_COLUMNS, *[F.col("categories")[name].alias(name) for name in names]) \
+        .write.mode("overwrite").partitionBy("projection_source").parquet(table)
     valuation.valuation_quarantine(landed).write.mode("overwrite") \
         .parquet(f"{out_dir}/valuation_quarantine")
     return {"valuations": table, "quarantine": f"{out_dir}/valuation_quarantine"}

@@ -81,6 +81,8 @@ def keeper_quarantine(parsed: DataFrame) -> DataFrame:
 
 #: Players are read as maps: which category columns (``m...``) arrive depends on the league's scoring.
 VALUATION_RESPONSE = T.StructType([T.StructField("data", T.ArrayType(T.MapType(_S, _S)))])
+#: The usual scoring categories, whose columns the valuation table always has.
+CATEGORY_COLUMNS = ("mRBI", "mR", "mSB", "mHR", "mOBP", "mW", "mSO", "mSV", "mERA", "mWHIP")
 
 
 def parse_valuation_payloads(payloads: DataFrame) -> DataFrame:

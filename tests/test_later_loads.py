@@ -76,7 +76,7 @@ def test_valuations_keep_every_category_that_arrives(spark, tmp_path):
         "status_code": 200, "body": body, "fetched_at": datetime.datetime(2024, 3, 1)}])
     out = land_valuations(spark, payloads, str(tmp_path))
     row = spark.read.parquet(out["valuations"]).first()
-    assert (row.dollars, row.adp, row.categories) == (3.5, None, {"mHR": 1.25, "mTB": -2.0})
+    assert (row.dollars, row.adp, row.mHR, row.mTB) == (3.5, None, 1.25, -2.0)
 
 
 def test_sheet_lines_that_do_not_fit_are_written_to_quarantine(spark, tmp_path):
