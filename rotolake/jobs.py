@@ -26,7 +26,7 @@ from rotolake.plans import rosters as ro
 from rotolake.plans import spending as sp
 from rotolake.plans import standings as st
 from rotolake.plans import valuation as va
-from rotolake.plans import landing, market
+from rotolake.plans import landing, market, pickups
 from rotolake.session import work_dir
 from rotolake.sources.sinks import write_by_key
 from rotolake.sources.tables import Tables, job
@@ -158,6 +158,15 @@ def consensus_overall_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.consensus_ranks(overall_standings(spark, tables_dir), "rank", st.PIT_SOURCES)
 
 
+@job
+def best_pickups(spark: SparkSession, tables_dir: str, source: str = "Steamer", k: int = 10) -> DataFrame:
+    """For every team, the unowned players whose addition would raise its projected points most."""
+    t = Tables(spark, tables_dir)
+    return pickups.best_pickups(t.rosters, t.player_ids,
+                                fc.current_forecasts(t.bat_projections, ["player_name", *st.BAT_TOTALS]),
+                                fc.current_forecasts(t.pit_projections, ["player_name", *st.PIT_TOTALS]), source, k)
+
+
 @job
 def unprojected_roster_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active players with no current forecast of their kind (the null-source group), and why."""
@@ -274,6 +283,13 @@ def reliever_market(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sp.reliever_market(_history(Tables(spark, tables_dir)))
 
 
+@job
+def auction_timeline(spark: SparkSession, tables_dir: str, budget: int = 270) -> DataFrame:
+    """Every purchase in the order bought, with what its team and league had spent by then."""
+    t = Tables(spark, tables_dir)
+    return sp.auction_timeline(ro.clean_auction_results(t.auction_results), _keepers(t), budget)
+
+
 @job
 def cross_league_player_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per season and player: purchases across leagues and the price paid."""

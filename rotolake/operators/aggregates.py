@@ -113,9 +113,11 @@ def grand_summary_row(df: DataFrame, group_cols: Sequence[str], blank_cols: Sequ
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
-                   descending: bool = True) -> DataFrame:
+                   descending: bool = True, also: dict[str, Column] | None = None) -> DataFrame:
     """One row per key: the row with the greatest (or least) ``order_by`` values.
 
+    ``also`` adds columns aggregated over all rows of the key.
+
     Implemented as ``max(struct(order_by..., rest...))`` per key rather than a
     window: the reduction is combined map-side before the shuffle, exact
     repeated rows collapse on the way, and a hot key (one league holding a
@@ -124,6 +126,8 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     """
     rest = [c for c in df.columns if c not in keys and c not in order_by]
     agg = F.max if descending else F.min
-    picked = df.groupBy(*keys).agg(agg(F.struct(*order_by, *rest)).alias("_pick"))
-    return picked.select(*keys, *[F.col(f"_pick.{c}").alias(c) for c in [*order_by, *rest]]) \
-        .select(*df.columns)
+    also = also or {}
+    picked = df.groupBy(*keys).agg(agg(F.struct(*order_by, *rest)).alias("_pick"),
+                                   *[value.alias(name) for name, value in also.items()])
+    return picked.select(*keys, *[F.col(f"_pick.{c}").alias(c) for c in [*order_by, *rest]], *also) \
+        .select(*df.columns, *also)

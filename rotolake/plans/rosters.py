@@ -69,9 +69,10 @@ def clean_auction_results(auctions: DataFrame) -> DataFrame:
 
     One row per (league, season, player): the row with the latest
     ``recorded_at``.  ``draft_type`` is trimmed and title-cased, team names
-    trimmed, and LF/CF/RF become OF.  ``recorded_at`` is kept.
+    trimmed, and LF/CF/RF become OF.  ``recorded_at`` is kept; ``bought_at`` is
+    the purchase's first ``recorded_at``, which corrections do not move.
     """
-    latest = latest_per_key(auctions, ROSTER_KEYS, ["recorded_at"])
+    latest = latest_per_key(auctions, ROSTER_KEYS, ["recorded_at"], also={"bought_at": F.min("recorded_at")})
     return latest.withColumns({
         "draft_type": F.initcap(trimmed("draft_type")),
         "cbs_team_name": trimmed("cbs_team_name"),

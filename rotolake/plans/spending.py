@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rotolake.functions.expressions import format_percent, in_list, safe_divide
+from rotolake.functions.expressions import format_percent, in_list, safe_divide, trimmed
 from rotolake.operators.aggregates import (
     all_present, conditional_sum, grand_summary_row, pivot_wider, strict_avg, strict_max,
     strict_sum,
@@ -202,3 +202,38 @@ def most_bought_players(purchases: DataFrame, k: int = 100) -> DataFrame:
     """
     counts = purchases.groupBy("cbs_id").agg(F.count(F.lit(1)).alias("count"))
     return counts.orderBy(F.desc("count"), F.asc("cbs_id")).limit(k)
+
+
+def auction_timeline(purchases: DataFrame, keepers: DataFrame, budget: int = 270) -> DataFrame:
+    """Every purchase in the order bought, with what its team and league had spent by then.
+
+    Keepers are paid for before the first pick; an unknown salary adds nothing.
+    A league's running total is added up within each hour and then over the
+    hours, so a long auction with many teams is not one task's work.
+    """
+    def paid(*keys: str) -> DataFrame:
+        return keepers.withColumn("cbs_team_name", trimmed("cbs_team_name")) \
+            .groupBy(*keys).agg(F.sum("salary").alias("_kept"))
+
+    def so_far(*keys: str) -> Window:
+        return Window.partitionBy(*keys).orderBy("bought_at", "cbs_id").rowsBetween(Window.unboundedPreceding, 0)
+
+    def known(c: str):
+        return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+
+    bought = purchases.withColumn("_hour", F.date_trunc("hour", "bought_at"))
+    hours = bought.groupBy(*LEAGUE_SEASON, "_hour").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("salary").alias("_sum"))
+    earlier = Window.partitionBy(*LEAGUE_SEASON).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = hours.join(paid(*LEAGUE_SEASON), LEAGUE_SEASON, "left").select(
+        *LEAGUE_SEASON, "_hour", F.sum("_n").over(earlier).alias("_picks"),
+        (F.coalesce(F.sum("_sum").over(earlier), F.lit(0)) + known("_kept")).alias("_spent"))
+    in_hour = so_far(*LEAGUE_SEASON, "_hour")
+    league = bought.join(before, [*LEAGUE_SEASON, "_hour"]).withColumns({
+        "pick": known("_picks") + F.row_number().over(in_hour),
+        "league_spent": known("_spent") + F.sum(known("salary")).over(in_hour)})
+    team = league.join(paid(*TEAM_SEASON), TEAM_SEASON, "left").withColumn(
+        "team_spent", known("_kept") + F.sum(known("salary")).over(so_far(*TEAM_SEASON)))
+    return team.select(*LEAGUE_SEASON, "cbs_id", "pick", F.col("bought_at").cast("timestamp_ntz").alias("bought_at"),
+                       "cbs_team_name", "salary", "team_spent", (budget - F.col("team_spent")).alias("team_left"),
+                       "league_spent")
