@@ -135,19 +135,27 @@ def _write_card(number: int, value: str) -> str:
     return _refill(body + _check_digit(body), value)
 
 
-def _read_phone(value: str) -> tuple[int, int] | None:
-    """A ten-digit number whose area and exchange codes begin with 2 to 9."""
+def _read_phone(value: str) -> tuple[int, int]:
+    """A ten-digit number.  Those whose area and exchange codes both begin with 2 to 9 are a range of their own."""
     digits = _digits(value)[-10:]
-    if digits[0] < "2" or digits[3] < "2":
-        return None
-    area, exchange = int(digits[:3]) - 200, int(digits[3:6]) - 200
-    return (area * 800 + exchange) * 10_000 + int(digits[6:]), 800 * 800 * 10_000
+    area, exchange, line = int(digits[:3]), int(digits[3:6]), int(digits[6:])
+    if area >= 200 and exchange >= 200:
+        return ((area - 200) * 800 + exchange - 200) * 10_000 + line, 800 * 800 * 10_000
+    codes = area * 1000 + exchange if area < 200 else 200_000 + (area - 200) * 200 + exchange
+    return codes * 10_000 + line, (200 * 1000 + 800 * 200) * 10_000
 
 
 def _write_phone(number: int, value: str) -> str:
+    digits = _digits(value)
     codes, line = divmod(number, 10_000)
-    area, exchange = divmod(codes, 800)
-    return _refill(_digits(value)[:-10] + f"{area + 200}{exchange + 200}{line:04}", value)
+    if digits[-10] >= "2" and digits[-7] >= "2":
+        area, exchange = (code + 200 for code in divmod(codes, 800))
+    elif codes < 200_000:
+        area, exchange = divmod(codes, 1000)
+    else:
+        area, exchange = divmod(codes - 200_000, 200)
+        area += 200
+    return _refill(digits[:-10] + f"{area:03}{exchange:03}{line:04}", value)
 
 
 def _read_address(value: str) -> tuple[int, int] | None:
