@@ -64,16 +64,38 @@ def pseudonymised(docs: DataFrame, key: bytes, text: str = "text", id_column: st
 def replaced(text: str, key: bytes) -> tuple[str, dict[str, int]]:
     """The text with pseudonyms, and how many values of each kind it had."""
     counts: dict[str, int] = {}
-
-    def pseudonym(match: re.Match) -> str:
-        form = _BY_KIND[match.lastgroup]
-        new = _pseudonym(form.kind, match[0], key)
-        if new is None:
-            return match[0]
-        counts[form.kind] = counts.get(form.kind, 0) + 1
-        return new
-
-    return _ANY.sub(pseudonym, text), counts
+    parts, done, at = [], 0, 0
+    while match := _ANY.search(text, at):
+        kind = match.lastgroup
+        at = match.end()
+        for start, end in _card_runs(match) if kind == "card" else [match.span()]:
+            new = _pseudonym(kind, text[start:end], key)
+            if new is not None:
+                parts += [text[done:start], new]
+                done = at = end
+                counts[kind] = counts.get(kind, 0) + 1
+                break
+        else:
+            if kind == "card":  # a value may begin at the next group of digits and go on beyond this match
+                at = match.start() + re.match("[0-9]+", match[0]).end()
+    return "".join(parts) + text[done:], counts
+
+
+def _card_runs(match: re.Match) -> Iterator[tuple[int, int]]:
+    """Where a card number may stand in a match: all of it, then its shorter runs of whole digit groups.
+
+    Runs grouped like card numbers (one group, or four digits first) come first, then longer ones.
+    """
+    yield match.span()
+    groups = [(m.start(), m.end()) for m in re.finditer("[0-9]+", match[0])]
+    runs = []
+    for i, (start, first_end) in enumerate(groups):
+        for j, (_, end) in enumerate(groups[i:], i):
+            count = sum(b - a for a, b in groups[i:j + 1])
+            if count >= 13 and j - i + 1 < len(groups):
+                runs.append((i != j and first_end - start != 4, -count, start, end))
+    for *_, start, end in sorted(runs):
+        yield match.start() + start, match.start() + end
 
 
 @lru_cache(maxsize=100_000)
@@ -220,7 +242,9 @@ FORMATS = (
            lambda n, _: ".".join(map(str, n.to_bytes(4)))),
     Format("phone", r"(?<![A-Za-z0-9.])(?:\+1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9-])",
            _read_phone, _write_phone),
-    Format("card", r"(?<![A-Za-z0-9.])[0-9](?:[ -]?[0-9]){12,18}(?![0-9-])", _read_card, _write_card),
+    # Rather a run that no hyphen follows: that may begin another number, such as a date.
+    Format("card", r"(?<![A-Za-z0-9.])(?:[0-9](?:[ -]?[0-9]){12,18}(?![0-9-])|[0-9](?:[ -]?[0-9]){12,18}(?![0-9]))",
+           _read_card, _write_card),
 )
 _BY_KIND = {f.kind: f for f in FORMATS}
 _ANY = re.compile("|".join(f"(?P<{f.kind}>{f.pattern})" for f in FORMATS))
