@@ -4,6 +4,8 @@ A seed is a hash of a few words under a fixed mask; words at the mask's gaps
 do not matter, so a seed still matches where such a word was replaced.  Seeds
 of the benchmark go to every task.  Where a seed of a text meets one of them,
 the words around it are compared, and enough equal words make a finding.
+Items too short for that are cut into pieces, of which one at least is whole in
+every passage with enough equal words; the pieces' hashes serve as seeds.
 """
 
 from __future__ import annotations
@@ -11,10 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: 1: the word counts, 0: it does not.  All masks span the same number of words.
-MASKS = ("11101101", "11011011", "10110111")
-#: Seeds of a text begin at every second word, those of the benchmark at each.
-STRIDE = 2
+#: 1: the word counts, 0: it does not.  All masks span the same number of words.  Wherever
+#: two of 13 words were replaced, one of these masks fits somewhere between them.
+MASKS = ("11110011", "11101101", "01011111")
 #: Of this many aligned words around a seed (all, in a shorter passage), this share must be equal.
 COMPARED, LEAST_EQUAL = 13, 0.8
 #: Benchmark seeds held by a task at once; a larger benchmark is searched in several blocks.
@@ -27,17 +28,20 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", id_c
     """Documents that hold a passage of the benchmark: one row per document id and item.
 
     ``equal_words`` is the number of equal words among those compared.  Words
-    are runs of letters and digits in small letters.  Null and empty texts hold
-    nothing, and neither texts nor items of fewer words than a mask spans can
-    match.  Repeated rows give one finding; other columns are not read.
+    are runs of letters and digits in small letters.  Items of fewer than eight
+    words must stand in the text unchanged.  Null and empty texts and items
+    match nothing.  Repeated rows give one finding; other columns are not read.
     """
     items = benchmark.select(F.col(item_id).alias("item"), _words(F.col(item_text)).alias("item_words")) \
         .distinct()
-    seeds = _seeds(items, "item_words", 1, "item", "item_words").withColumnRenamed("place", "item_place").distinct()
+    pieces = _pieces(items.where(F.size("item_words").between(1, COMPARED - 1)))
+    lengths = sorted(r.length for r in pieces.select("length").distinct().collect())
+    seeds = _seeds(items.where(F.size("item_words") >= COMPARED), "item_words", [], "item", "item_words") \
+        .unionByName(pieces.drop("length")).withColumnRenamed("place", "item_place").distinct()
     count = seeds.count()
     blocks = max(1, -(-count // SEEDS_AT_ONCE))
     words = docs.select(F.col(id_column).alias("id"), _words(F.col(text)).alias("words"))
-    places = _seeds(words, "words", STRIDE, "id", "words")
+    places = _seeds(words, "words", lengths, "id", "words")
     found = None
     for block in range(blocks):
         some = seeds.where(F.pmod(F.col("seed"), F.lit(blocks)) == block) if blocks > 1 else seeds
@@ -56,22 +60,38 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), _GAP), lambda w: w != "")
 
 
-def _seeds(rows: DataFrame, words: str, stride: int, *kept: str) -> DataFrame:
-    """A row per place and mask: the hash of the words that the mask keeps."""
-    last = F.size(words) - len(MASKS[0])
+def _seeds(rows: DataFrame, words: str, lengths: list[int], *kept: str) -> DataFrame:
+    """A row per place and mask, the hash of the words that the mask keeps, and per place and piece length."""
+    last = F.size(words) - min([len(MASKS[0]), *lengths])
     placed = rows.select(*kept, F.explode(
-        F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0)), F.lit(stride)))).alias("place"))
+        F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0))))).alias("place"))
     hashes = [F.xxhash64(F.lit(number), *[F.get(F.col(words), F.col("place") + i)
                                           for i, used in enumerate(mask) if used == "1"])
               for number, mask in enumerate(MASKS)]
+    hashes += [F.xxhash64(F.slice(words, F.col("place") + 1, F.lit(length))) for length in lengths]
     return placed.select(*kept, "place", F.explode(F.array(*hashes)).alias("seed"))
 
 
+def _least_equal(size: Column, length: Column) -> Column:
+    """How many of ``length`` words must be equal for an item of ``size`` words."""
+    return F.when(size < len(MASKS[0]), length).otherwise(F.ceil(length * LEAST_EQUAL).cast("int"))
+
+
+def _pieces(items: DataFrame) -> DataFrame:
+    """Each item cut into one piece more than it may have replaced words."""
+    size = F.size("item_words")
+    cut = items.withColumn("count", size - _least_equal(size, size) + 1) \
+        .select("*", F.explode(F.sequence(F.lit(0), F.col("count") - 1)).alias("piece"))
+    start, end = (F.floor((F.col("piece") + i) * size / F.col("count")).cast("int") for i in (0, 1))
+    return cut.select("item", "item_words", start.alias("place"), (end - start).alias("length"),
+                      F.xxhash64(F.slice("item_words", start + 1, end - start)).alias("seed"))
+
+
 def _enough_equal_words() -> Column:
     """The most equal words in any stretch of ``COMPARED`` words that holds the seed, if enough."""
     length = F.least(F.size("item_words"), F.lit(COMPARED))
-    first = F.greatest(F.lit(0), F.col("item_place") + len(MASKS[0]) - length)
     last = F.least(F.col("item_place"), F.size("item_words") - length)
+    first = F.least(last, F.greatest(F.lit(0), F.col("item_place") + len(MASKS[0]) - length))
     shift = F.col("before") - F.col("item_place")
 
     def equal(start: Column) -> Column:
@@ -79,4 +99,4 @@ def _enough_equal_words() -> Column:
             (i + shift >= 0) & (F.get(F.col("item_words"), i) == F.get(F.col("near"), i + shift)), F.lit(False))))
 
     counts = F.array(F.array_max(F.transform(F.sequence(first, last), equal)))
-    return F.filter(counts, lambda n: n >= F.ceil(length * LEAST_EQUAL))
+    return F.filter(counts, lambda n: n >= _least_equal(F.size("item_words"), length))
