@@ -4,6 +4,10 @@ A linear-chain conditional random field scores each word by its letters (the
 word itself, its n-grams, beginning and end) and each step from one word's
 language to the next.  Forward-backward then gives every word's chances in
 its context, so texts that switch language are labelled word by word.
+
+The chances are among the model's languages only.  Whether a text is in one of
+them at all shows in its n-grams: other languages have many that training never
+saw.
 """
 
 from __future__ import annotations
@@ -27,22 +31,28 @@ FEATURES = 1 << 18
 CHAIN_WORDS = 64
 EPOCHS, RATE = 25, 0.5
 UNKNOWN = "und"
+#: This many familiar words are added to each text, so that a few new words in a short one say little.
+FAMILIAR_WORDS = 40
+#: A text is foreign if it has this many times the unseen n-grams of any labelled text held out from training.
+FOREIGN_TIMES = 1.5
 _SALT = np.random.default_rng(11).integers(1, 1 << 62, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 class Model(NamedTuple):
-    """Languages, feature weights (feature, language) and step weights (from, to)."""
+    """Languages, feature weights (feature, language), step weights (from, to) and which features training saw."""
 
     languages: list[str]
     weights: np.ndarray
     steps: np.ndarray
+    seen: np.ndarray
 
 
 def label_languages(docs: DataFrame, model: Model, text: str = "text", id_column: str = "doc_id") -> DataFrame:
-    """The id, ``language``, ``score`` and ``shares`` of every row.
+    """The id, ``language``, ``score``, ``shares`` and ``unseen`` of every row.
 
     ``shares`` has the expected share of words of each language, ``score`` is
-    the largest of them and ``language`` its name.  A text that is null or has
+    the largest of them and ``language`` its name.  ``unseen`` is the share of
+    n-grams that training never saw (see ``foreign_from``).  A text that is null or has
     no letters is ``und`` with score 0, and so is every text if the model knows
     no language.  Repeated rows each give a row; other columns are not read.
     """
@@ -50,7 +60,7 @@ def label_languages(docs: DataFrame, model: Model, text: str = "text", id_column
                        F.when(F.col(text).rlike(r"\p{L}"), F.col(text)).alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     return map_batches(rows, lambda batches: _label(batches, model),
-                       f"id {kind}, language string, score double, shares array<double>") \
+                       f"id {kind}, language string, score double, shares array<double>, unseen double") \
         .withColumnRenamed("id", id_column)
 
 
@@ -61,14 +71,34 @@ def fit(docs: DataFrame, usable: Column, text: str = "text", language: str = "la
     It learns from the whole texts of up to ``per_language`` documents of each
     language, chosen by a hash of their ids.
     """
+    return train(_sample(docs, usable, text, language, id_column, per_language))
+
+
+def foreign_from(docs: DataFrame, usable: Column, model: Model, text: str = "text", language: str = "lang",
+                 id_column: str = "doc_id", per_language: int = DOCUMENTS_PER_LANGUAGE) -> float:
+    """The ``unseen`` share above which a text is in none of the model's languages.
+
+    It comes from ``usable`` documents in those languages, which must not be
+    those the model was fitted to; without any, no text is above it.
+    """
+    sample = _sample(docs, usable & F.col(language).isin(model.languages), text, language, id_column, per_language)
+    texts = pa.array(sample["text"], pa.string())
+    words = arrow_text.words(texts, arrow_text.LETTERS, lower=True)
+    if not len(words.hash):
+        return 1.0
+    _, word, feature, inverse = _features(texts, words)
+    return FOREIGN_TIMES * float(_unseen(model, texts, words, word, feature, inverse).max())
+
+
+def _sample(docs: DataFrame, usable: Column, text: str, language: str, id_column: str,
+            per_language: int) -> pd.DataFrame:
     first = Window.partitionBy("language").orderBy("order", "id")
     chosen = docs.where(usable & F.col(language).isNotNull() & F.col(id_column).isNotNull()) \
         .select(F.col(id_column).alias("id"), F.col(language).alias("language"), F.xxhash64(id_column).alias("order")) \
         .withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= per_language).select("id", "language").distinct()
-    sample = docs.select(F.col(id_column).alias("id"), F.col(language).alias("language"), F.col(text).alias("text")) \
+    return docs.select(F.col(id_column).alias("id"), F.col(language).alias("language"), F.col(text).alias("text")) \
         .join(F.broadcast(chosen), ["id", "language"]).dropDuplicates(["id", "language"]) \
         .orderBy("id", "language").toPandas()
-    return train(sample)
 
 
 def train(sample: pd.DataFrame) -> Model:
@@ -80,7 +110,7 @@ def train(sample: pd.DataFrame) -> Model:
     languages = sorted(sample["language"].unique())
     words = arrow_text.words(pa.array(sample["text"], pa.string()), arrow_text.LETTERS, lower=True)
     if not languages or not len(words.hash):
-        return Model([], np.zeros((0, 0), np.float32), np.zeros((0, 0), np.float32))
+        return Model([], np.zeros((0, 0), np.float32), np.zeros((0, 0), np.float32), np.zeros(FEATURES, bool))
     size = len(languages)
     truth = np.repeat(np.searchsorted(languages, sample["language"]), np.diff(words.first))
     distinct, word, feature, inverse = _features(pa.array(sample["text"], pa.string()), words)
@@ -91,8 +121,9 @@ def train(sample: pd.DataFrame) -> Model:
     place = np.repeat(cuts[:-1][order] - np.cumsum(length) + length, length) + np.arange(len(truth))
     truth, inverse = truth[place], inverse[place]
     chains = _chains(np.array([0, len(truth)]))
-    model = Model(languages, np.zeros((FEATURES, size), np.float32), np.zeros((size, size), np.float32))
-    seen = [np.full(model.weights.shape, 1e-3, np.float32), np.full(model.steps.shape, 1e-3, np.float32)]
+    model = Model(languages, np.zeros((FEATURES, size), np.float32), np.zeros((size, size), np.float32),
+                  np.bincount(feature, minlength=FEATURES) > 0)
+    squares = [np.full(model.weights.shape, 1e-3, np.float32), np.full(model.steps.shape, 1e-3, np.float32)]
     inner = chains[1][1:] > 0
     pairs = np.bincount(truth[:-1][inner] * size + truth[1:][inner], minlength=size * size).reshape(size, size)
     for _ in range(EPOCHS):
@@ -101,7 +132,7 @@ def train(sample: pd.DataFrame) -> Model:
         by_word = np.stack([np.bincount(inverse, chances[:, k], distinct) for k in range(size)], 1)
         slopes = [np.stack([np.bincount(feature, by_word[word, k], FEATURES) for k in range(size)], 1) / len(truth)
                   + 1e-7 * model.weights, (steps - pairs) / len(truth)]
-        for weights, slope, square in zip(model[1:], slopes, seen):
+        for weights, slope, square in zip((model.weights, model.steps), slopes, squares):
             square += slope.astype(np.float32) ** 2
             weights -= (RATE * slope / np.sqrt(square)).astype(np.float32)
     return model
@@ -112,18 +143,30 @@ def _label(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.Recor
     for batch in batches:
         for part in arrow_text.row_slices(batch, 1):
             words = arrow_text.words(part.column(1), arrow_text.LETTERS, lower=True)
-            shares = np.zeros((part.num_rows, max(size, 1)))
+            shares, unseen = np.zeros((part.num_rows, max(size, 1))), np.zeros(part.num_rows)
             if size and len(words.hash):
                 distinct, word, feature, inverse = _features(part.column(1), words)
                 chances, _ = _chances(_emissions(model, distinct, word, feature)[inverse], _chains(words.first), model.steps)
                 row = np.repeat(np.arange(part.num_rows), np.diff(words.first))
                 shares = np.stack([np.bincount(row, chances[:, k], part.num_rows) for k in range(size)], 1)
                 shares /= np.maximum(np.diff(words.first), 1)[:, None]
+                unseen = _unseen(model, part.column(1), words, word, feature, inverse)
             best = shares.argmax(1)
             names = [model.languages[k] if share[k] > 0 else UNKNOWN for k, share in zip(best, shares)]
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(names), pa.array(np.clip(shares.max(1), 0, 1)), pa.array(shares.tolist(), pa.list_(pa.float64()))],
-                ["id", "language", "score", "shares"])
+                [part.column(0), pa.array(names), pa.array(np.clip(shares.max(1), 0, 1)), pa.array(shares.tolist(), pa.list_(pa.float64())),
+                 pa.array(unseen)], ["id", "language", "score", "shares", "unseen"])
+
+
+def _unseen(model: Model, texts: pa.Array, words: arrow_text.Words, word: np.ndarray, feature: np.ndarray,
+            inverse: np.ndarray) -> np.ndarray:
+    """Each row's mean share of unseen features over its distinct words, numbers left out."""
+    rows, distinct = len(words.first) - 1, int(inverse.max()) + 1
+    share = np.bincount(word, ~model.seen[feature], distinct) / np.bincount(word, minlength=distinct)
+    begin = arrow_text.text_bytes(texts)[0][words.start]
+    told = (begin < ord("0")) | (begin > ord("9"))
+    row, kind = np.divmod(np.unique((np.repeat(np.arange(rows), np.diff(words.first)) * distinct + inverse)[told]), distinct)
+    return np.bincount(row, share[kind], rows) / (np.bincount(row, minlength=rows) + FAMILIAR_WORDS)
 
 
 def _features(texts: pa.Array, words: arrow_text.Words) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
