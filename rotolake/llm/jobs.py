@@ -8,11 +8,12 @@ import secrets as random_source
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotolake.llm import (chat, contamination, counting, exact, languages, near, packing, pseudonyms, repeats,
+from rotolake.llm import (alignment, chat, contamination, counting, exact, languages, near, packing, pseudonyms, repeats,
                           secrets)
 from rotolake.sources.tables import table_path
 
 WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 TOKEN_LIMIT = 2048
 KEY_SETTING = "spark.rotolake.pseudonymKey"
 
@@ -94,3 +95,12 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     labelled = languages.label_languages(docs, languages.fit(docs, ~held_out()))
     return labelled.select("doc_id", held_out().alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
+def token_alignment(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut each document into common groups."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_TOKENIZER), "rb") as file:
+        pieces = file.read()
+    found = alignment.aligned(_table(spark, tables_dir, "documents"), tokenizer_file(BYTE_TOKENIZER, folder), pieces)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups"), 256))
+    return found.withColumn("groups_sha256", digest).drop("groups")
