@@ -8,8 +8,8 @@ import secrets as random_source
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rotolake.llm import (alignment, chat, contamination, counting, exact, languages, near, packing, pseudonyms, repeats,
-                          secrets)
+from rotolake.llm import (alignment, chat, contamination, counting, exact, languages, near, packing, prefixes, pseudonyms,
+                          repeats, secrets, vectors)
 from rotolake.sources.tables import table_path
 
 WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
@@ -104,3 +104,21 @@ def token_alignment(spark: SparkSession, tables_dir: str, folder: str | None = N
     found = alignment.aligned(_table(spark, tables_dir, "documents"), tokenizer_file(BYTE_TOKENIZER, folder), pieces)
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups"), 256))
     return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The prefix tree of conversations; ``ends_sha256`` names the conversations that end at each node.
+
+    It is the hash of their ids in ascending order, joined by commas.
+    """
+    nodes, ends = prefixes.prefix_tree(turns, conversations)
+    ids = F.transform(F.sort_array(F.collect_list("conv_id")), lambda i: i.cast("string"))
+    digests = ends.groupBy("node").agg(F.sha2(F.concat_ws(",", ids), 256).alias("ends_sha256"))
+    return nodes.join(digests, "node", "left").select(
+        "conv_id", "depth", F.col("parent_conv").alias("parent_conv_id"), "n_convs", "n_children", "n_leaves",
+        F.col("saved_bytes").alias("saved_tokens"), F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many near-duplicates each embedding has, and the one that stands for them."""
+    return vectors.linked_vectors(_table(spark, tables_dir, "embeddings"))
