@@ -25,17 +25,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rotolake.llm import arrow_text
-from rotolake.llm.workers import map_batches
+from rotolake.llm.workers import kept, map_batches
 from rotolake.session import work_dir
 
 #: Distinct words, and characters in them, that a worker process remembers before it starts afresh.
-WORDS_KEPT, CHARACTERS_KEPT = 400_000, 16 << 20
+WORDS_KEPT, CHARACTERS_KEPT = 150_000, 4 << 20
+#: The groups of many texts are large; small row groups keep little of them in memory.
+ROW_GROUP_BYTES = 16 << 20
 #: New words that are encoded as one text.
 WORDS_AT_ONCE = 200
 #: Neither tokenizer joins a character and a space after it in one token.
 _BEFORE_SPACES = re.compile(r"(?<=\S)(?= +\S)")
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
-_aligners: dict[int, "Aligner"] = {}
 
 
 def aligned(docs: DataFrame, byte_tokenizer: str, piece_model: bytes, text: str = "text",
@@ -61,24 +62,20 @@ def aligned(docs: DataFrame, byte_tokenizer: str, piece_model: bytes, text: str
     folder = work_dir(docs.sparkSession, "alignment")
     map_batches(rows, lambda batches: _align(batches, byte_tokenizer, piece_model),
                 f"id {kind}, n_a bigint, n_b bigint, groups string, links array<int>") \
-        .write.option("compression", "zstd").parquet(folder)
+        .write.option("compression", "zstd").option("parquet.block.size", ROW_GROUP_BYTES).parquet(folder)
     cut = docs.sparkSession.read.parquet(folder)
     vocabularies = Vocabularies.of(byte_tokenizer, piece_model)
     counts = _link_counts(cut, len(vocabularies.pairs))
     best = _most_linked(vocabularies, counts)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            links, first = _lists(batch.column(4))
-            sums = [np.append(0, np.cumsum(v[links]))[first] for v in (counts, best.astype(np.int64))]
-            size = pa.array(np.diff(first))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], size, size, *[pa.array(np.diff(s)) for s in reversed(sums)], batch.column(3)],
-                ["id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
+    @F.arrow_udf("n_links bigint, n_best bigint, count_sum bigint")
+    def score(column: pa.Array) -> pa.Array:
+        links, first = _lists(column)
+        sums = [np.append(0, np.cumsum(v[links]))[first] for v in (np.ones_like(counts), best.astype(np.int64), counts)]
+        return pa.StructArray.from_arrays([pa.array(np.diff(s)) for s in sums], ["n_links", "n_best", "count_sum"])
 
-    return map_batches(cut.select("id", "n_a", "n_b", "groups", "links"), score,
-                       f"id {kind}, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, "
-                       "count_sum bigint, groups string").withColumnRenamed("id", id_column)
+    return cut.withColumn("score", score("links")).select(
+        F.col("id").alias(id_column), "n_a", "n_b", F.col("score.n_links").alias("n_groups"), "score.*", "groups")
 
 
 class Vocabularies(NamedTuple):
@@ -256,12 +253,10 @@ class Aligner:
 
 
 def _align(batches: Iterator[pa.RecordBatch], byte_tokenizer: str, piece_model: bytes) -> Iterator[pa.RecordBatch]:
-    key = hash((byte_tokenizer, piece_model))
-    if key not in _aligners:
-        _aligners[key] = Aligner(byte_tokenizer, piece_model)
+    aligner = kept(("aligner", hash((byte_tokenizer, piece_model))), lambda: Aligner(byte_tokenizer, piece_model))
     for batch in batches:
         for part in arrow_text.row_slices(batch, 1):
-            counts, groups, links = _aligners[key].align(part.column(1).to_pylist())
+            counts, groups, links = aligner.align(part.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(counts[:, 0]), pa.array(counts[:, 1]), groups, links],
                                              ["id", "n_a", "n_b", "groups", "links"])
 

@@ -13,7 +13,6 @@ import zlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,13 +44,13 @@ def packed_sequences(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_
     groups = max(1, -(-rest.count() // per_group))
     dealt = rest.withColumn("deal", F.pmod(F.xxhash64("number"), F.lit(groups)).cast("int"))
 
-    def pack_group(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("number", ignore_index=True)
+    def pack_group(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("number")
         bins, offsets = pack(rows["length"].to_numpy(), capacity)
-        return rows.drop(columns="deal").assign(
-            sequence_id=bins * groups + rows["deal"].to_numpy(np.int64), offset=offsets)
+        return rows.drop_columns("deal").append_column(
+            "sequence_id", pa.array(bins * groups + rows["deal"].to_numpy())).append_column("offset", pa.array(offsets))
 
-    fitted = dealt.groupBy("deal").applyInPandas(pack_group, whole.schema)
+    fitted = dealt.groupBy("deal").applyInArrow(pack_group, whole.schema)
     return whole.unionByName(fitted).drop("number").withColumnRenamed("id", id_column)
 
 

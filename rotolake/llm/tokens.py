@@ -16,21 +16,19 @@ import re
 from array import array
 from collections.abc import Iterable
 
+from rotolake.llm.workers import kept
+
 #: Distinct words that a worker process remembers before it starts afresh.
-WORDS_KEPT = 500_000
+WORDS_KEPT = 250_000
 _WORD_WITH_SPACE = re.compile(r" (?=\S)")
 _OTHER_SPACE = re.compile(r" (?!\S)")
 #: Letters and the marks after them never share a token.
 _WORD_THEN_MARKS = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([-.,;:!?|&$%*#]+)").fullmatch
-_encoders: dict[int, "Encoder"] = {}
 
 
 def encoder(definition: str) -> "Encoder":
     """The worker process's encoder for a tokenizer file's content."""
-    key = hash(definition)
-    if key not in _encoders:
-        _encoders[key] = Encoder(definition)
-    return _encoders[key]
+    return kept(("encoder", hash(definition)), lambda: Encoder(definition))
 
 
 class Encoder:
