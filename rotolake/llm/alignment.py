@@ -32,6 +32,8 @@ from rotolake.session import work_dir
 WORDS_KEPT, CHARACTERS_KEPT = 150_000, 4 << 20
 #: The groups of many texts are large; small row groups keep little of them in memory.
 ROW_GROUP_BYTES = 16 << 20
+#: Text that is aligned at once, in bytes; longer texts come alone.
+SLICE_BYTES = 1 << 19
 #: New words that are encoded as one text.
 WORDS_AT_ONCE = 200
 #: Neither tokenizer joins a character and a space after it in one token.
@@ -255,7 +257,7 @@ class Aligner:
 def _align(batches: Iterator[pa.RecordBatch], byte_tokenizer: str, piece_model: bytes) -> Iterator[pa.RecordBatch]:
     aligner = kept(("aligner", hash((byte_tokenizer, piece_model))), lambda: Aligner(byte_tokenizer, piece_model))
     for batch in batches:
-        for part in arrow_text.row_slices(batch, 1):
+        for part in arrow_text.row_slices(batch, 1, SLICE_BYTES):
             counts, groups, links = aligner.align(part.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(counts[:, 0]), pa.array(counts[:, 1]), groups, links],
                                              ["id", "n_a", "n_b", "groups", "links"])
