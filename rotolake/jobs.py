@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rotolake.operators.search import block_index, in_blocks, search_columns
 from rotolake.plans import boards as bd
 from rotolake.plans import forecasts as fc
 from rotolake.plans import history as hi
@@ -28,8 +29,9 @@ from rotolake.plans import standings as st
 from rotolake.plans import valuation as va
 from rotolake.plans import landing, market, pickups
 from rotolake.session import work_dir
-from rotolake.sources.sinks import write_by_key
-from rotolake.sources.tables import Tables, job
+from rotolake.sources.files import read_sources
+from rotolake.sources.sinks import load_or_compute, write_by_key
+from rotolake.sources.tables import Tables, job, table_path
 
 
 # -- forecasts ---------------------------------------------------------------
@@ -64,6 +66,16 @@ def forecast_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None =
         "stats_type", *fc.COMMON, *fc.INGEST_STATS)
 
 
+@job
+def valued_forecasts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current forecasts of the sources that have modelled dollars; other sources' folders are not read."""
+    t = Tables(spark, tables_dir)
+    out = landing.land_forecasts(spark, t.bat_projections, t.pit_projections,
+                                 out_dir or work_dir(spark, "valued_forecasts"))
+    valued = _values(t).where(F.col("dollars").isNotNull()).select("stats_type", "projection_source")
+    return read_sources(spark, out["forecasts"], valued).select("stats_type", *fc.COMMON, *fc.INGEST_STATS)
+
+
 @job
 def forecast_source_partitions(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Exports current forecasts as per-source CSV folders and reads them back."""
@@ -568,9 +580,12 @@ def pitcher_board_with_values(spark: SparkSession, tables_dir: str) -> DataFrame
 def batter_board(spark: SparkSession, tables_dir: str, source: str = "Steamer", teams: int = 12, budget: int = 270,
                  bat_split: int = 60) -> DataFrame:
     """One source's batting forecasts once per league with dollars, owner, position and age."""
-    t = Tables(spark, tables_dir)
+    return _batters(Tables(spark, tables_dir), source, teams, budget, bat_split).drop("team")
+
+
+def _batters(t: Tables, source: str = "Steamer", teams: int = 12, budget: int = 270, bat_split: int = 60) -> DataFrame:
     return bd.batter_board(fc.current_forecasts(t.bat_projections,
-                                                ["player_name", *bd.BOARD_STATS, "OBP"]),
+                                                ["player_name", "team", *bd.BOARD_STATS, "OBP"]),
                            _values(t), t.player_ids, t.rosters, source, teams, budget, bat_split)
 
 
@@ -583,8 +598,48 @@ def board_facet_filter(spark: SparkSession, tables_dir: str, owners: tuple[str,
 
 @job
 def board_text_search(spark: SparkSession, tables_dir: str, term: str = "ar", **board) -> DataFrame:
-    """The batter board (its settings in ``board``) searched for a term in name, owner and position."""
-    return bd.board_text_search(batter_board(spark, tables_dir, **board), term)
+    """The batter board (its settings in ``board``) searched for a term in name, owner, team and position."""
+    return bd.board_text_search(_batters(Tables(spark, tables_dir), **board), term)
+
+
+@job
+def board_filter_choices(spark: SparkSession, tables_dir: str, owners: tuple[str, ...] = ("Free Agent",),
+                         positions: tuple[str, ...] = ("OF", "SS"), **board) -> DataFrame:
+    """The owners and positions to choose from on the batter board, with the players each choice would show."""
+    return bd.board_filter_choices(batter_board(spark, tables_dir, **board), owners, positions)
+
+
+@job
+def board_slider_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The range that each slider of the pitcher board must reach, taken from the data."""
+    t = Tables(spark, tables_dir)
+    return bd.board_slider_bounds(bd.resolve_player_ids(t.rank_sheets, t.player_ids))
+
+
+@job
+def pitcher_panels(spark: SparkSession, tables_dir: str, seen_since: int = 2018) -> DataFrame:
+    """Ranked pitchers as pages of photo panels, with details only for those seen since a season."""
+    t = Tables(spark, tables_dir)
+    seen = t.player_ids.where(F.col("season") >= seen_since)
+    return bd.pitcher_panels(bd.pitcher_board(bd.resolve_player_ids(t.rank_sheets, seen), seen, t.rosters))
+
+
+@job
+def pitcher_column_search(spark: SparkSession, tables_dir: str, name: str = "ar", injury_risk: str = "o",
+                          owner: str = "free", out_dir: str | None = None) -> DataFrame:
+    """The pitcher board searched with a term for each text column, by an index stored with the board.
+
+    Board and index in ``out_dir`` serve all searches until an input table changes.
+    """
+    out = out_dir or work_dir(spark, "pitcher_column_search")
+    state = {"inputs": [table_path(tables_dir, t) for t in ("rank_sheets", "player_ids", "rosters")],
+             "settings": {"as_of": bd.AS_OF}}
+    terms = {"name": name, "injury_risk": injury_risk, "owner": owner}
+    board = load_or_compute(spark, f"{out}/board", lambda: in_blocks(
+        pitcher_board(spark, tables_dir), "name", "league_id"), partition_by=["block"], **state)
+    index = load_or_compute(spark, f"{out}/index", lambda: block_index(board, list(terms)), partition_by=["field"], **state)
+    return search_columns(board, index, terms).select(
+        "league_id", "sheet_id", "expert_rank", "mlb_id", "name", "injury_risk", "owner")
 
 
 @job

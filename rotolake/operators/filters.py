@@ -25,9 +25,32 @@ def facet_filter(df: DataFrame, choices: Mapping[str, Sequence[str]]) -> DataFra
     return out
 
 
-def facet_choices(df: DataFrame, column: str) -> DataFrame:
-    """The distinct non-null values a facet offers, in order."""
-    return df.select(column).where(F.col(column).isNotNull()).distinct().orderBy(column)
+def facet_counts(df: DataFrame, keys: Sequence[str], choices: Mapping[str, Sequence[str]]) -> DataFrame:
+    """What each facet offers and how many rows every choice would show, per ``keys``.
+
+    One row per key, ``control`` (a column of ``choices``) and distinct non-null
+    ``choice``; ``chosen`` tells whether it is among the control's values now.
+    ``players`` counts the rows with that value which pass all *other* controls,
+    so a choice that would add nothing stays, with 0.
+
+    Each row is tested once, into a mask of the controls that it fails; grouping
+    sets then count it under every control in one pass.
+    """
+    names = list(choices)
+    failed = F.lit(0)
+    for bit, column in enumerate(names):
+        if choices[column]:
+            passes = F.coalesce(F.col(column).isin(list(choices[column])), F.lit(False))
+            failed = failed + F.when(passes, 0).otherwise(1 << bit)
+    shown = [F.sum(F.when(F.col("_failed").bitwiseAND(~(1 << bit)) == 0, 1).otherwise(0)).alias(f"_shown{bit}")
+             for bit in range(len(names))]
+    mine = [F.grouping(c).alias(f"_other{bit}") for bit, c in enumerate(names)]
+    grouped = df.select(*keys, *names, failed.alias("_failed")) \
+        .groupingSets([[F.col(k) for k in [*keys, c]] for c in names], *keys, *names).agg(*shown, *mine)
+    found = F.coalesce(*[F.when(F.col(f"_other{bit}") == 0, F.struct(
+        F.lit(c).alias("control"), F.col(c).alias("choice"), F.col(c).isin(list(choices[c])).alias("chosen"),
+        F.col(f"_shown{bit}").alias("players"))) for bit, c in enumerate(names)])
+    return grouped.select(*keys, found.alias("_found")).select(*keys, "_found.*").where(F.col("choice").isNotNull())
 
 
 def range_filter(df: DataFrame, ranges: Mapping[str, tuple[float, float]]) -> DataFrame:
@@ -38,10 +61,22 @@ def range_filter(df: DataFrame, ranges: Mapping[str, tuple[float, float]]) -> Da
     return out
 
 
-def range_bounds(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Smallest and largest value of each column, to offer as slider bounds."""
-    return df.agg(*[agg(c).alias(f"{c}_{name}") for c in columns
-                    for name, agg in (("min", F.min), ("max", F.max))])
+def range_bounds(df: DataFrame, keys: Sequence[str], columns: Sequence[str], count: str = "rows") -> DataFrame:
+    """The smallest and largest value of each column per ``keys``, for a slider to reach.
+
+    One row per key and ``metric`` with ``low``, ``high`` and the number of
+    non-null values; a metric without values has null bounds and 0.
+    """
+    sums = df.groupBy(*keys).agg(*[f(c).alias(f"_{name}_{c}") for c in columns
+                                   for name, f in (("low", F.min), ("high", F.max), ("count", F.count))])
+    return sums.select(*keys, F.explode(F.array(*[
+        F.struct(F.lit(c).alias("metric"), F.col(f"_low_{c}").alias("low"), F.col(f"_high_{c}").alias("high"),
+                 F.col(f"_count_{c}").alias(count)) for c in columns])).alias("_bounds")).select(*keys, "_bounds.*")
+
+
+def contains_text(column: str, term: str) -> Column:
+    """Whether ``term`` occurs in a column, ignoring case; accents and spaces count, and null contains nothing."""
+    return F.coalesce(F.contains(F.lower(F.col(column).cast("string")), F.lit(term.lower())), F.lit(False))
 
 
 def text_search(df: DataFrame, term: str, columns: Sequence[str]) -> DataFrame:
@@ -49,9 +84,8 @@ def text_search(df: DataFrame, term: str, columns: Sequence[str]) -> DataFrame:
 
     Accents matter and spaces are not trimmed; a null field never matches.
     """
-    needle = F.lit(term.lower())
     hit: Column | None = None
     for column in columns:
-        c = F.coalesce(F.contains(F.lower(F.col(column).cast("string")), needle), F.lit(False))
+        c = contains_text(column, term)
         hit = c if hit is None else hit | c
     return df.where(hit) if hit is not None else df

@@ -15,13 +15,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rotolake.functions.expressions import age_years, ascii_fold, round_half_even
-from rotolake.operators.filters import facet_filter, range_filter, text_search
+from rotolake.functions.expressions import age_years, ascii_fold, round_half_even, template_column
+from rotolake.operators.filters import facet_counts, facet_filter, range_bounds, range_filter, text_search
 from rotolake.operators.joins import lookup_join, once_per_key
 from rotolake.operators.ranking import sorted_page
+from rotolake.plans.identity import PHOTO_TEMPLATE
 from rotolake.sources.sheets import rank_rows, stuff_rows
 
 AS_OF = "2024-03-26"
@@ -123,9 +124,10 @@ def batter_board(bat_current: DataFrame, values: DataFrame, player_ids: DataFram
     Counts are rounded half-even to whole numbers, OBP to three places and
     dollars to one place.  The owner is the first (by name) team in the
     league holding a player with this forecast ID, else ``Free Agent``.
+    ``team`` is the professional team the forecast names.
     """
     fc = bat_current.where(F.col("projection_source") == source).select(
-        "projection_source", "fangraphs_id", "player_name",
+        "projection_source", "fangraphs_id", "player_name", "team",
         *[round_half_even(c, 0).alias(c) for c in BOARD_STATS],
         round_half_even("OBP", 3).alias("OBP"))
     ids = player_ids.where(F.col("fangraphs_id").isNotNull() & F.col("cbs_id").isNotNull()) \
@@ -146,7 +148,7 @@ def batter_board(bat_current: DataFrame, values: DataFrame, player_ids: DataFram
     return board.select(
         "league_id", "projection_source", "fangraphs_id", "player_name",
         F.coalesce("_owner", F.lit("Free Agent")).alias("owner"), "pos",
-        age_years("_birth", as_of).alias("age"), "dollars", *BOARD_STATS, "OBP")
+        age_years("_birth", as_of).alias("age"), "dollars", *BOARD_STATS, "OBP", "team")
 
 
 def board_facet_filter(board: DataFrame, owners=("Free Agent",), positions=("OF", "SS")) -> DataFrame:
@@ -155,8 +157,41 @@ def board_facet_filter(board: DataFrame, owners=("Free Agent",), positions=("OF"
 
 
 def board_text_search(board: DataFrame, term: str = "ar") -> DataFrame:
-    return text_search(board, term, ["player_name", "owner", "pos"]).select(
-        "league_id", "projection_source", "fangraphs_id", "player_name", "owner", "pos")
+    return text_search(board, term, ["player_name", "owner", "team", "pos"]).select(
+        "league_id", "projection_source", "fangraphs_id", "player_name", "owner", "team", "pos")
+
+
+def board_filter_choices(board: DataFrame, owners=("Free Agent",), positions=("OF", "SS")) -> DataFrame:
+    """The owners and positions each league's board offers, and how many players every choice would show."""
+    named = board.select("league_id", "owner", F.col("pos").alias("position"))
+    return facet_counts(named, ["league_id"], {"owner": list(owners), "position": list(positions)})
+
+
+PITCH_METRICS = ["stuff_plus", "location_plus", "pitching_plus"]
+
+
+def board_slider_bounds(resolved: DataFrame) -> DataFrame:
+    """The range of each pitch metric on every expert sheet; 0 in all three means that there is no data."""
+    missing = F.lit(True)
+    for c in PITCH_METRICS:
+        missing = missing & (F.coalesce(F.col(c), F.lit(1.0)) == 0)
+    told = resolved.select("sheet_id", *[F.when(~missing, F.col(c)).alias(c) for c in PITCH_METRICS])
+    return range_bounds(told, ["sheet_id"], PITCH_METRICS, count="pitchers")
+
+
+#: Photo panels on a page: three rows of nine.
+PANELS = 27
+
+
+def pitcher_panels(board: DataFrame, panels: int = PANELS) -> DataFrame:
+    """The board laid out as pages of photo panels per league and sheet, in rank order."""
+    columns = ["expert_rank", "mlb_id", "name", "age", "injury_risk", "owner", *PITCH_METRICS]
+    order = [F.col(c).asc_nulls_last() for c in ("expert_rank", "mlb_id", "injury_risk", *PITCH_METRICS)]
+    place = F.row_number().over(Window.partitionBy("league_id", "sheet_id").orderBy(*order)) - 1
+    return board.select("league_id", "sheet_id", *columns).distinct().withColumn("_place", place).select(
+        "league_id", "sheet_id", (F.floor(F.col("_place") / panels) + 1).cast("int").alias("page"),
+        (F.col("_place") % panels + 1).cast("int").alias("panel"), *columns,
+        template_column(PHOTO_TEMPLATE).alias("photo_url"))
 
 
 def board_sorted_page(board: DataFrame, page: int = 1, page_size: int = 25) -> DataFrame:

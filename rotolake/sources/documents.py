@@ -2,7 +2,7 @@
 
 Documents are stored as text in a column (one landed file or response per
 row).  Parsing uses declared schemas with ``from_json``; a document that is
-not valid JSON is detected with ``try_parse_json`` and routed to quarantine
+not valid JSON, or has text after it, is routed to quarantine
 with its path or request ID instead of failing the job or vanishing.
 """
 
@@ -33,8 +33,13 @@ KEEPER_PATH = r"(\d{4})_keepers\(l(\d+)\)\.json$"
 
 
 def is_json(text: Column) -> Column:
-    """True when ``text`` parses as JSON."""
-    return F.get_json_object(text, "$").isNotNull()
+    """True when the whole of ``text`` is one JSON value, with nothing after it.
+
+    Parsers stop after the first value.  Inside an array and inside an object,
+    text after it is an error in at least one of the two.
+    """
+    wrapped = [F.concat(F.lit(before), text, F.lit(after)) for before, after in (("[", "]"), ('{"":', "}"))]
+    return F.get_json_object(wrapped[0], "$").isNotNull() & F.get_json_object(wrapped[1], "$").isNotNull()
 
 
 def parse_keeper_files(files: DataFrame) -> DataFrame:

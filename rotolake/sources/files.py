@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,10 +33,11 @@ def read_keeper_snapshots(spark: SparkSession, path: str) -> DataFrame:
     return keeper_records(parse_keeper_files(files))
 
 
-def read_sources(spark: SparkSession, table_dir: str, sources: Sequence[str],
-                 source_col: str = "projection_source") -> DataFrame:
-    """The requested sources of a table partitioned by source, stacked in one long table.
+def read_sources(spark: SparkSession, table_dir: str, wanted: DataFrame) -> DataFrame:
+    """The sources that ``wanted`` asks for, of a table with a folder per source.
 
-    The filter is on the partition column, so only those sources' folders are read.
+    The columns of ``wanted`` are partition columns of the table.  What it holds is
+    known only when the query runs; Spark then reads no other folders.
     """
-    return spark.read.parquet(table_dir).where(F.col(source_col).isin(list(sources)))
+    # One row for each folder of the table at most matters, so the names fit every task.
+    return spark.read.parquet(table_dir).join(F.broadcast(wanted.distinct()), wanted.columns, "left_semi")

@@ -72,10 +72,10 @@ def test_keeper_snapshot_files(spark, tmp_path):
 def test_read_sources_prunes_partitions(spark, tmp_path):
     df = spark.createDataFrame([("ZiPS", 1), ("ATC", 2), ("Steamer", 3)], "projection_source string, v int")
     df.write.partitionBy("projection_source").parquet(str(tmp_path / "t"))
-    out = read_sources(spark, str(tmp_path / "t"), ["ZiPS", "ATC"])
+    out = read_sources(spark, str(tmp_path / "t"), df.where("v < 3").select("projection_source"))
     assert sorted(r.v for r in out.collect()) == [1, 2]
     plan = out._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [projection_source#" in plan and "IN (ZiPS,ATC)" in plan
+    assert "dynamicpruning" in plan
 
 
 def test_schema_check_refuses_a_changed_column_type(spark, tmp_path):
