@@ -70,14 +70,16 @@ def land_rosters(spark: SparkSession, auctions: DataFrame, keeper_files: DataFra
     kept = rosters.keeper_history(keeper_files, legacy) \
         .withColumn("cbs_team_name", trimmed("cbs_team_name")) \
         .select(*rosters.ROSTER_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("recorded_at"))
-    # Keeper rows are facts, not versions: each distinct row keeps its own key.
+    # A league can list a player twice, so each distinct keeper row has a key of its own;
+    # what arrives about a player's keeping in a season replaces what was stored about it.
     kept = kept.withColumn("_row", F.xxhash64(*rosters.ROSTER_COLUMNS))
     table = f"{out_dir}/rosters"
     rows = bought.unionByName(kept).withColumn("league_bucket", sinks.roster_bucket())
     sinks.merge_into_partitions(
         spark, table, rows,
         keys=["league_id", "season", "cbs_id", "draft_type", "_row", "league_bucket"],
-        order_by=["recorded_at"], partition_by=[SEASON, "league_bucket"])
+        order_by=["recorded_at"], partition_by=[SEASON, "league_bucket"],
+        replaced=kept.select("league_id", SEASON, "cbs_id", "draft_type"))
     quality.auction_quality_report(auctions).write.mode("overwrite") \
         .parquet(f"{out_dir}/roster_build_report")
     return {"rosters": table, "report": f"{out_dir}/roster_build_report"}

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime
+import json
 
 from pyspark.sql import functions as F
 
+from rotolake.plans import landing
 from rotolake.plans.history import first_team_listing
 from rotolake.plans.landing import land_rank_sheets, land_valuations
 from rotolake.plans.spending import league_spend_season
@@ -86,3 +88,18 @@ def test_sheet_lines_that_do_not_fit_are_written_to_quarantine(spark, tmp_path):
         "content": f"{header}\r\nA,1,,,1,2,3,4\r\nB,first,,,1,2,3,4\r\n"}])
     assert [r.player_name for r in land_rank_sheets(sheets, str(tmp_path)).collect()] == ["A"]
     assert [r.line for r in spark.read.parquet(f"{tmp_path}/sheet_quarantine").collect()] == ["B,first,,,1,2,3,4"]
+
+
+def test_a_corrected_keeper_replaces_the_stored_row(spark, tmp_path):
+    """Keeper documents made up for this test: a later one corrects one player's salary."""
+    def document(*keepers):
+        body = {"keepers": [{"player_id": p, "name": p, "team_id": "1", "team_name": "A", "pri_pos": "OF", "pro_team": "X",
+                             "salary": s} for p, s in keepers]}
+        return table(spark, "keeper_files", [{"path": "keepers/2021_keepers(l7).json", "content": json.dumps({"body": body}),
+                                              "landed_at": datetime.datetime(2021, 3, 1)}])
+
+    none = table(spark, "auction_results", []), table(spark, "legacy_keepers", [])
+    for files in (document(("1", "5"), ("2", "6"), ("2", "9")), document(("1", "8"))):
+        out = landing.land_rosters(spark, none[0], files, none[1], str(tmp_path))
+    rows = landing.read_rosters(spark, out["rosters"]).collect()
+    assert sorted((r.cbs_id, r.salary) for r in rows) == [("1", 8), ("2", 6), ("2", 9)]
