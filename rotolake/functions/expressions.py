@@ -86,6 +86,18 @@ def ascii_fold(c: Column | str) -> Column:
     return F.translate(_col(c), FOLD_FROM, FOLD_TO)
 
 
+#: Letters that no accent explains, with what they become in a plain name.
+PLAIN_LETTERS = {"ß": "ss", "æ": "ae", "œ": "oe", "ø": "o", "ł": "l", "đ": "d", "ð": "d", "þ": "th"}
+
+
+def plain_name(c: Column | str) -> Column:
+    """A name for comparison: small letters without accents, ``ß`` as ``ss`` and the like, single blanks."""
+    plain = F.regexp_replace(ascii_fold(F.lower(_col(c))), r"\p{M}+", "")
+    for letter, letters in PLAIN_LETTERS.items():
+        plain = F.replace(plain, F.lit(letter), F.lit(letters))
+    return F.trim(F.regexp_replace(plain, r"[\s\p{Z}]+", " "))
+
+
 _PLACEHOLDER = re.compile(r"\{([A-Za-z_][A-Za-z0-9_]*)\}")
 
 

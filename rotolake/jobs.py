@@ -27,7 +27,7 @@ from rotolake.plans import rosters as ro
 from rotolake.plans import spending as sp
 from rotolake.plans import standings as st
 from rotolake.plans import valuation as va
-from rotolake.plans import landing, market, pickups
+from rotolake.plans import gains, landing, market, pickups
 from rotolake.session import work_dir
 from rotolake.sources.files import read_sources
 from rotolake.sources.sinks import load_or_compute, write_by_key
@@ -356,6 +356,35 @@ def season_total_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hi.season_total_points(_standings_history(Tables(spark, tables_dir)))
 
 
+@job
+def category_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What one standings point costs in each league and category."""
+    return hi.category_gaps(_standings_history(Tables(spark, tables_dir)))
+
+
+@job
+def champions_roll(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Champions of every league and season, with owner, margin and titles so far.
+
+    The roll in ``out_dir`` is loaded again until standings or team listings change.
+    """
+    t = Tables(spark, tables_dir)
+    return load_or_compute(
+        spark, out_dir or work_dir(spark, "champions_roll"),
+        lambda: hi.champions_roll(hi.season_total_points(_standings_history(t)), hi.first_team_listing(t.historical_teams)),
+        inputs=[table_path(tables_dir, name) for name in ("team_standings", "historical_teams")])
+
+
+@job
+def standings_gain_values(spark: SparkSession, tables_dir: str, source: str = "Steamer") -> DataFrame:
+    """Every forecast of one source in each league's currency: the standings points it adds."""
+    t = Tables(spark, tables_dir)
+    return gains.standings_gain_values(
+        st.active_roster(t.rosters, t.player_ids), fc.current_forecasts(t.bat_projections, ["player_name", *st.BAT_TOTALS]),
+        fc.current_forecasts(t.pit_projections, ["player_name", *st.PIT_TOTALS]),
+        hi.category_gaps(_standings_history(t)), t.rosters, source)
+
+
 # -- identity ----------------------------------------------------------------
 
 @job
@@ -453,6 +482,12 @@ def split_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return va.split_sensitivity(_values(Tables(spark, tables_dir)))
 
 
+@job
+def rest_of_season_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each player's dollars changed from the preseason to the rest-of-season forecast of a source."""
+    return va.rest_of_season_changes(_values(Tables(spark, tables_dir)))
+
+
 @job
 def auction_surplus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """This season's auction buys with positive modelled dollars: dollars minus price."""
@@ -542,6 +577,13 @@ def resolve_player_ids(spark: SparkSession, tables_dir: str, out_dir: str | None
     return expert_rank_resolution(spark, tables_dir, out_dir)
 
 
+@job
+def missing_id_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Players with nearly the same name for each ranked pitcher whose name led to no ID."""
+    t = Tables(spark, tables_dir)
+    return bd.missing_id_suggestions(bd.resolve_player_ids(t.rank_sheets, t.player_ids), t.player_ids)
+
+
 @job
 def pitcher_board(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every ranked pitcher once per league with owner or Free Agent, salary, age and metrics."""

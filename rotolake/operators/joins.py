@@ -110,12 +110,15 @@ def left_join_mapped(left: DataFrame, right: DataFrame, left_key: str,
     return left.join(r, left[left_key] == r["_rk"], "left").drop("_rk")
 
 
-def once_per_key(keys: DataFrame, items: DataFrame, blocks: int = 64) -> DataFrame:
+def once_per_key(keys: DataFrame, items: DataFrame, blocks: int | None = None) -> DataFrame:
     """Every item once per key, for per-league boards that list every ranked player.
 
     Items are dealt into blocks and each key asks for every block, so both
-    sides meet in an ordinary equi-join whose tasks each hold one block.
+    sides meet in an ordinary equi-join whose tasks each hold a few blocks.
+    Unless given, there are two blocks for each of the session's shuffle partitions.
     """
+    if blocks is None:
+        blocks = max(64, 2 * int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     dealt = items.withColumn("_block", F.pmod(F.xxhash64(*items.columns), F.lit(blocks)).cast("int"))
     asked = keys.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     return asked.join(dealt, "_block").drop("_block")

@@ -18,9 +18,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rotolake.functions.expressions import age_years, ascii_fold, round_half_even, template_column
+from rotolake.functions.expressions import age_years, ascii_fold, plain_name, round_half_even, template_column
 from rotolake.operators.filters import facet_counts, facet_filter, range_bounds, range_filter, text_search
 from rotolake.operators.joins import lookup_join, once_per_key
+from rotolake.operators.names import close_names
 from rotolake.operators.ranking import sorted_page
 from rotolake.plans.identity import PHOTO_TEMPLATE
 from rotolake.sources.sheets import rank_rows, stuff_rows
@@ -57,6 +58,23 @@ def resolve_player_ids(sheets: DataFrame, player_ids: DataFrame,
                           "injury_risk")
 
 
+def missing_id_suggestions(resolved: DataFrame, player_ids: DataFrame, since_season: int = 2022,
+                           edits: int = 2) -> DataFrame:
+    """For ranked pitchers without an ID, the recent players with the same or nearly the same name.
+
+    ``distance`` counts the letters to change between the plain names.  A
+    pitcher without such a player has one row of nulls.
+    """
+    open_rows = resolved.where(F.col("mlb_id").isNull()).select("sheet_id", "expert_rank", "player_name").distinct() \
+        .withColumn("plain", plain_name("player_name"))
+    recent = player_ids.where(F.col("season") >= since_season).select("mlb_id", "name").distinct() \
+        .withColumn("plain", plain_name("name"))
+    close = close_names(open_rows, recent, "plain", edits)
+    found = close.join(recent, close.known_name == recent.plain).select("wanted_name", "mlb_id", "name", "distance")
+    return open_rows.join(found, open_rows.plain == found.wanted_name, "left") \
+        .select("sheet_id", "expert_rank", "player_name", "mlb_id", "name", "distance")
+
+
 def _leagues(rosters: DataFrame) -> DataFrame:
     return rosters.select("league_id").distinct()
 

@@ -34,15 +34,16 @@ def current_forecasts(pulls: DataFrame, columns: list[str] | None = None) -> Dat
     return latest_per_key(pulls, FORECAST_KEYS, ["pulled_at"])
 
 
-def forecast_ingest(bat_pulls: DataFrame, pit_pulls: DataFrame) -> DataFrame:
+def forecast_ingest(bat_pulls: DataFrame, pit_pulls: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Batting and pitching current forecasts stacked in one long table.
 
     ``stats_type`` is ``bat`` or ``pit``; the other kind's stats are null.
+    ``also`` names further columns of the pulls to carry.
     """
     def shaped(df: DataFrame, kind: str, stats: list[str]) -> DataFrame:
         cur = current_forecasts(df)
         return cur.select(
-            F.lit(kind).alias("stats_type"), *COMMON,
+            F.lit(kind).alias("stats_type"), *COMMON, *also,
             *[(F.col(s) if s in stats else F.lit(None).cast("double")).alias(s)
               for s in INGEST_STATS])
     return shaped(bat_pulls, "bat", BAT_STATS).unionByName(shaped(pit_pulls, "pit", PIT_STATS))

@@ -97,18 +97,15 @@ FORECAST_FILE_COLUMNS = ("fangraphs_id string, player_name string, team string,
 def land_forecasts(spark: SparkSession, bat_pulls: DataFrame, pit_pulls: DataFrame,
                    out_dir: str) -> dict[str, str]:
     """Current forecasts upserted by source and player, exported and snapshotted."""
-    current = forecasts.forecast_ingest(bat_pulls, pit_pulls)
+    current = forecasts.forecast_ingest(bat_pulls, pit_pulls, also=(SEASON,))
     table = f"{out_dir}/forecasts"
     sinks.merge_into_partitions(spark, table, current,
                                 keys=["stats_type", *forecasts.FORECAST_KEYS],
                                 order_by=["pulled_at"], partition_by=["stats_type", "projection_source"])
     stored = spark.read.parquet(table)
-    sinks.write_partitioned_csv(stored, f"{out_dir}/forecast_csv",
+    sinks.write_partitioned_csv(stored.drop(SEASON), f"{out_dir}/forecast_csv",
                                 ["stats_type", "projection_source"])
-    seasons = bat_pulls.select(SEASON).unionByName(pit_pulls.select(SEASON))
-    bounds = seasons.agg(F.min(SEASON).alias("lo"), F.max(SEASON).alias("hi")).first()
-    snapshot = f"{out_dir}/forecast_snapshots/forecasts_{bounds['lo']}-{bounds['hi']}"
-    stored.write.mode("overwrite").parquet(snapshot)
+    snapshot = sinks.write_snapshot(stored, f"{out_dir}/forecast_snapshots", "forecasts", SEASON)
     return {"forecasts": table, "csv": f"{out_dir}/forecast_csv", "snapshot": snapshot}
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rotolake.functions.expressions import HISTORY_SEASONS, source_label
 from rotolake.operators.aggregates import latest_per_key
-from rotolake.operators.joins import lookup_join
+from rotolake.operators.joins import lookup_join, null_safe_left_join
 from rotolake.operators.ranking import global_average_rank, with_average_rank, with_average_ranks
 from rotolake.sources.documents import parse_valuation_payloads
 
@@ -201,3 +201,29 @@ def keeper_surplus(values: DataFrame, player_ids: DataFrame, keepers: DataFrame,
     return kept.join(linked, "cbs_id").select(
         "league_id", "cbs_id", "cbs_team_name", "request_id", "projection_source", "salary",
         "dollars", (F.col("dollars") - F.col("salary")).alias("diff"))
+
+
+REST_OF_SEASON = " (RoS)"
+
+
+def rest_of_season_changes(values: DataFrame) -> DataFrame:
+    """Each player's dollars in a rest-of-season response beside the same source's preseason dollars.
+
+    A player found in only one of the two responses has a row too, with a null
+    on the other side.  Preseason responses without a counterpart give no rows.
+    """
+    setting = ["projection_source", "stats_type", "teams", "budget", "bat_split"]
+    player = ["playerid", "player_name", "dollars"]
+    later = values.where(F.col("projection_source").endswith(REST_OF_SEASON)).withColumn(
+        "projection_source", F.regexp_replace("projection_source", r" \(RoS\)$", ""))
+    responses = later.select("request_id", *setting).distinct()
+    earlier = null_safe_left_join(responses, values.select(*setting, *player, F.lit(True).alias("_found")), setting) \
+        .where("_found")
+    both = later.select("request_id", *setting, *player, F.lit(True).alias("_later")).unionByName(
+        earlier.select("request_id", *setting, *player, F.lit(False).alias("_later")))
+    now, before = F.col("_later"), ~F.col("_later")
+    return both.groupBy("request_id", *setting, "playerid").agg(
+        F.coalesce(F.max(F.when(now, F.col("player_name"))), F.max("player_name")).alias("player_name"),
+        F.max(F.when(before, F.col("dollars"))).alias("preseason_dollars"),
+        F.max(F.when(now, F.col("dollars"))).alias("dollars")) \
+        .withColumn("change", F.col("dollars") - F.col("preseason_dollars"))

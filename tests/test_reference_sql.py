@@ -24,7 +24,7 @@ VALUATION_JOBS = ["valuation_ingest", "valuation_fetch_audit", "value_vs_market"
                   "value_summary_with_history", "split_sensitivity", "auction_surplus",
                   "keeper_surplus", "batter_board", "board_facet_filter", "board_text_search",
                   "board_sorted_page", "post_auction_review", "most_bought_players", "forecast_value_lines",
-                  "keeper_value_history", "inflated_auction_prices"]
+                  "keeper_value_history", "inflated_auction_prices", "rest_of_season_changes"]
 
 
 @pytest.mark.parametrize("name", VALUATION_JOBS)
