@@ -36,8 +36,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", id_c
         .distinct()
     pieces = _pieces(items.where(F.size("item_words").between(1, COMPARED - 1)))
     lengths = sorted(r.length for r in pieces.select("length").distinct().collect())
+    # A seed carries only the words that may be compared around it, so its size does not grow with its item's.
     seeds = _seeds(items.where(F.size("item_words") >= COMPARED), "item_words", [], "item", "item_words") \
-        .unionByName(pieces.drop("length")).withColumnRenamed("place", "item_place").distinct()
+        .unionByName(pieces.drop("length")).select(
+            "seed", "item", F.size("item_words").alias("item_size"), F.col("place").alias("item_place"),
+            _around("item_words").alias("item_near")).distinct()
     count = seeds.count()
     blocks = max(1, -(-count // SEEDS_AT_ONCE))
     words = docs.select(F.col(id_column).alias("id"), _words(F.col(text)).alias("words"))
@@ -47,9 +50,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", id_c
         some = seeds.where(F.pmod(F.col("seed"), F.lit(blocks)) == block) if blocks > 1 else seeds
         # Only the words near a hit leave the join: long texts are never copied per place.
         hits = places.join(F.broadcast(some), "seed").select(
-            "id", "item", "item_words", "item_place", F.least("place", F.lit(COMPARED)).alias("before"),
-            F.slice("words", F.greatest(F.col("place") - COMPARED, F.lit(0)) + 1,
-                    F.lit(2 * COMPARED + len(MASKS[0]))).alias("near"))
+            "id", "item", "item_size", "item_place", "item_near", F.least("place", F.lit(COMPARED)).alias("before"),
+            _around("words").alias("near"))
         hits = hits.select("id", "item", F.explode(_enough_equal_words()).alias("equal"))
         found = hits if found is None else found.unionByName(hits)
     return found.groupBy("id", "item").agg(F.max("equal").alias("equal_words")) \
@@ -57,7 +59,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", id_c
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), _GAP), lambda w: w != "")
+    """A hash for each word, so that long words take no more room than short ones."""
+    return F.transform(F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), _GAP), lambda w: w != ""), lambda w: F.xxhash64(w))
+
+
+def _around(words: str) -> Column:
+    """The words from ``COMPARED`` before a place on that a comparison there can reach."""
+    return F.slice(words, F.greatest(F.col("place") - COMPARED, F.lit(0)) + 1, F.lit(2 * COMPARED + len(MASKS[0])))
 
 
 def _seeds(rows: DataFrame, words: str, lengths: list[int], *kept: str) -> DataFrame:
@@ -89,14 +97,15 @@ def _pieces(items: DataFrame) -> DataFrame:
 
 def _enough_equal_words() -> Column:
     """The most equal words in any stretch of ``COMPARED`` words that holds the seed, if enough."""
-    length = F.least(F.size("item_words"), F.lit(COMPARED))
-    last = F.least(F.col("item_place"), F.size("item_words") - length)
+    length = F.least(F.col("item_size"), F.lit(COMPARED))
+    last = F.least(F.col("item_place"), F.col("item_size") - length)
     first = F.least(last, F.greatest(F.lit(0), F.col("item_place") + len(MASKS[0]) - length))
     shift = F.col("before") - F.col("item_place")
+    item_start = F.greatest(F.col("item_place") - COMPARED, F.lit(0))
 
     def equal(start: Column) -> Column:
         return F.size(F.filter(F.sequence(start, start + length - 1), lambda i: F.coalesce(
-            (i + shift >= 0) & (F.get(F.col("item_words"), i) == F.get(F.col("near"), i + shift)), F.lit(False))))
+            (i + shift >= 0) & (F.get(F.col("item_near"), i - item_start) == F.get(F.col("near"), i + shift)), F.lit(False))))
 
     counts = F.array(F.array_max(F.transform(F.sequence(first, last), equal)))
-    return F.filter(counts, lambda n: n >= _least_equal(F.size("item_words"), length))
+    return F.filter(counts, lambda n: n >= _least_equal(F.col("item_size"), length))

@@ -27,8 +27,8 @@ from rotolake.llm.workers import map_batches
 #: Most labelled documents of one language that the model is fitted to.
 DOCUMENTS_PER_LANGUAGE = 200
 FEATURES = 1 << 18
-#: Words in one chain; longer texts are labelled chain by chain.
-CHAIN_WORDS = 64
+#: Words of a link.  The links of a text are worked on side by side and hand their ends on, as one chain.
+LINK_WORDS = 64
 EPOCHS, RATE = 25, 0.5
 UNKNOWN = "und"
 #: This many familiar words are added to each text, so that a few new words in a short one say little.
@@ -120,7 +120,7 @@ def train(sample: pd.DataFrame) -> Model:
     length = np.diff(cuts)[order]
     place = np.repeat(cuts[:-1][order] - np.cumsum(length) + length, length) + np.arange(len(truth))
     truth, inverse = truth[place], inverse[place]
-    chains = _chains(np.array([0, len(truth)]))
+    chains = _chains(np.append(np.arange(0, len(truth), LINK_WORDS), len(truth)))
     model = Model(languages, np.zeros((FEATURES, size), np.float32), np.zeros((size, size), np.float32),
                   np.bincount(feature, minlength=FEATURES) > 0)
     squares = [np.full(model.weights.shape, 1e-3, np.float32), np.full(model.steps.shape, 1e-3, np.float32)]
@@ -199,37 +199,84 @@ def _emissions(model: Model, distinct: int, word: np.ndarray, feature: np.ndarra
     return scores.astype(np.float32)
 
 
-def _chains(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's chain and its place there; a chain never holds words of two rows."""
+def _chains(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's link and its place there, and each link's number in its row; a link never holds words of two rows."""
     place = np.arange(first[-1]) - np.repeat(first[:-1], np.diff(first))
-    return np.cumsum(place % CHAIN_WORDS == 0) - 1, place % CHAIN_WORDS
+    begins = place % LINK_WORDS == 0
+    return np.cumsum(begins) - 1, place % LINK_WORDS, place[begins] // LINK_WORDS
 
 
-def _chances(scores: np.ndarray, chains: tuple[np.ndarray, np.ndarray],
+def _chances(scores: np.ndarray, chains: tuple[np.ndarray, np.ndarray, np.ndarray],
              steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward: every word's chances, and the expected number of steps between languages."""
-    chain, place = chains
-    count, size = int(chain[-1]) + 1, scores.shape[1]
-    table = np.zeros((CHAIN_WORDS, count, size), np.float32)
-    table[place, chain] = np.exp(scores - scores.max(1, keepdims=True))
-    filled = np.bincount(chain, minlength=count)
-    move = np.exp(steps - steps.max())
-    forward, backward = np.zeros_like(table), np.ones_like(table)
-    forward[0] = table[0] / table[0].sum(1, keepdims=True)
+    link, place, number = chains
+    count, size = len(number), scores.shape[1]
+    table = np.zeros((LINK_WORDS, count, size), np.float32)
+    table[place, link] = np.exp(scores - scores.max(1, keepdims=True))
+    filled = np.bincount(link, minlength=count)
+    move = np.exp(steps - steps.max()).astype(np.float32)
     order = np.argsort(-filled, kind="stable")
-    alive = [order[:np.searchsorted(-filled[order], -k, side="left")] for k in range(CHAIN_WORDS)]
-    for k in range(1, CHAIN_WORDS):
+    alive = [order[:np.searchsorted(-filled[order], -k, side="left")] for k in range(LINK_WORDS)]
+    before, after = _ends(table, alive, number, move)
+    forward, backward = np.zeros_like(table), np.ones_like(table)
+    forward[0] = _shares(before * table[0])
+    for k in range(1, LINK_WORDS):
         now = alive[k]
-        ahead = (forward[k - 1, now] @ move) * table[k, now] + np.float32(1e-30)
-        forward[k, now] = ahead / ahead.sum(1, keepdims=True)
+        forward[k, now] = _shares((forward[k - 1, now] @ move) * table[k, now])
+    backward[filled - 1, np.arange(count)] = after
     expected = np.zeros((size, size))
-    for k in range(CHAIN_WORDS - 1, 0, -1):
+
+    def count_steps(earlier: np.ndarray, later: np.ndarray) -> None:
+        total = np.einsum("ij,jk,ik->i", earlier, move, later) + 1e-30
+        expected[:] += move * ((earlier / total[:, None]).T @ later)
+
+    for k in range(LINK_WORDS - 1, 0, -1):
         now = alive[k]
-        after = table[k, now] * backward[k, now]
-        behind = after @ move.T + np.float32(1e-30)
-        backward[k - 1, now] = behind / behind.sum(1, keepdims=True)
-        before = forward[k - 1, now]
-        total = np.einsum("ij,jk,ik->i", before, move, after) + 1e-30
-        expected += move * ((before / total[:, None]).T @ after)
-    chances = (forward * backward)[place, chain].astype(np.float64)
+        later = table[k, now] * backward[k, now]
+        backward[k - 1, now] = _shares(later @ move.T)
+        count_steps(forward[k - 1, now], later)
+    next_ones = np.flatnonzero(number > 0)
+    count_steps(forward[filled[next_ones - 1] - 1, next_ones - 1], table[0, next_ones] * backward[0, next_ones])
+    chances = (forward * backward)[place, link].astype(np.float64)
     return chances / np.maximum(chances.sum(1, keepdims=True), 1e-30), expected
+
+
+def _shares(values: np.ndarray) -> np.ndarray:
+    values = values + np.float32(1e-30)
+    return values / values.sum(-1, keepdims=True)
+
+
+def _ends(table: np.ndarray, alive: list[np.ndarray], number: np.ndarray, move: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What the words before and after each link say about its first and last word.
+
+    Each link of a longer text is first summed up in one matrix, from the
+    language before it to that of its last word; the matrices then carry the
+    text's beginning forward and its end backward.
+    """
+    count, size = table.shape[1:]
+    before, after = np.ones((count, size), np.float32), np.ones((count, size), np.float32)
+    if not number.any():
+        return before, after
+    through = move[None] * table[0][:, None, :]
+    for k in range(1, LINK_WORDS):
+        now = alive[k]
+        some = (through[now] @ move) * table[k, now][:, None, :]
+        through[now] = some / some.max((1, 2), keepdims=True)
+    rank = np.argsort(number, kind="stable")
+    depths = np.split(rank, np.flatnonzero(np.diff(number[rank])) + 1)
+    # The first link of a text has no language before it.
+    first = depths[0]
+    start = _shares(table[0, first])
+    for k in range(1, LINK_WORDS):
+        long = np.isin(first, alive[k])
+        if not long.any():
+            break
+        start[long] = _shares((start[long] @ move) * table[k, first[long]])
+    last = np.zeros((count, size), np.float32)
+    last[first] = start
+    for links in depths[1:]:
+        before[links] = _shares(last[links - 1] @ move)
+        last[links] = _shares(np.einsum("ij,ijk->ik", last[links - 1], through[links]))
+    for links in depths[:0:-1]:
+        after[links - 1] = _shares(np.einsum("ijk,ik->ij", through[links], after[links]))
+    return before, after
