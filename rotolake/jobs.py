@@ -27,7 +27,7 @@ from rotolake.plans import rosters as ro
 from rotolake.plans import spending as sp
 from rotolake.plans import standings as st
 from rotolake.plans import valuation as va
-from rotolake.plans import gains, landing, market, pickups
+from rotolake.plans import gains, landing, market, odds, pickups
 from rotolake.session import work_dir
 from rotolake.sources.files import read_sources
 from rotolake.sources.sinks import load_or_compute, write_by_key
@@ -385,6 +385,14 @@ def standings_gain_values(spark: SparkSession, tables_dir: str, source: str = "S
         hi.category_gaps(_standings_history(t)), t.rosters, source)
 
 
+@job
+def title_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each team's chance to win its league when any forecast of a player may come true."""
+    t = Tables(spark, tables_dir)
+    return odds.title_odds(st.active_roster(t.rosters, t.player_ids), fc.current_forecasts(t.bat_projections, st.BAT_TOTALS),
+                           fc.current_forecasts(t.pit_projections, st.PIT_TOTALS))
+
+
 # -- identity ----------------------------------------------------------------
 
 @job
