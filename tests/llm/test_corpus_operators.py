@@ -97,6 +97,21 @@ def test_near_duplicates_in_a_large_group(spark):
     assert {r.class_id for r in found} == {0} and {r.class_size for r in found} == {80}
 
 
+def test_near_copies_on_one_template_are_all_found(spark):
+    """Made-up letters on one template; each has a near copy, and most share buckets with many others."""
+    draw = random.Random(1)
+    base = [f"w{draw.randrange(5000)}" for _ in range(300)]
+    rows = []
+    for i in range(400):
+        words = list(base)
+        for name, changes in (("a", 5), ("b", 2)):
+            for at in draw.sample(range(300), changes):
+                words[at] = f"{name}{i}x{at}"
+            rows.append((len(rows), " ".join(words)))
+    found = {r.doc_id: r.class_id for r in near.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [i for i in range(0, len(rows), 2) if found[i] != found[i + 1]] == []
+
+
 def test_benchmark_passages_with_replaced_words(spark, docs, nothing):
     item = prose(30, 20).split()
     other = list(item)
