@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from rotolake.llm import jobs, languages
 from tests.llm.test_corpus_operators import prose
 
 
@@ -41,6 +44,17 @@ def test_documents_in_a_language_that_no_label_names_go(spark):
         assert sorted(r.doc_id for r in left) == [i for i, _, k in rows if k]
 
 
+def test_every_labelled_document_counts_for_what_is_foreign(spark):
+    """Of many made-up documents, one alone has new words; wherever it stands, it raises the limit."""
+    draw = random.Random(3)
+    rows = [(i, " ".join(draw.choice(["ka", "ki", "tok", "ku"]) for _ in range(60)), "xx") for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = languages.fit(docs, ~jobs.held_out())
+    for new in [r.doc_id for r in docs.where(jobs.held_out()).orderBy("doc_id").collect()][::60]:
+        odd = docs.withColumn("text", F.when(F.col("doc_id") == new, "vyzh wupjeg zhivy jegwup " * 15).otherwise(F.col("text")))
+        assert languages.foreign_from(odd, jobs.held_out(), model) > 0.05
+
+
 def test_a_corpus_without_labels_stays_whole(spark):
     docs = spark.createDataFrame([(1, "some words", None), (2, None, None)], "doc_id long, text string, lang string")
     assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 2]
