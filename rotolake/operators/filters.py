@@ -25,13 +25,15 @@ def facet_filter(df: DataFrame, choices: Mapping[str, Sequence[str]]) -> DataFra
     return out
 
 
-def facet_counts(df: DataFrame, keys: Sequence[str], choices: Mapping[str, Sequence[str]]) -> DataFrame:
+def facet_counts(df: DataFrame, keys: Sequence[str], choices: Mapping[str, Sequence[str]],
+                 rows: str | None = None) -> DataFrame:
     """What each facet offers and how many rows every choice would show, per ``keys``.
 
     One row per key, ``control`` (a column of ``choices``) and distinct non-null
     ``choice``; ``chosen`` tells whether it is among the control's values now.
     ``players`` counts the rows with that value which pass all *other* controls,
-    so a choice that would add nothing stays, with 0.
+    so a choice that would add nothing stays, with 0.  A row of ``df`` may stand
+    for several alike, whose number is in the column ``rows``.
 
     Each row is tested once, into a mask of the controls that it fails; grouping
     sets then count it under every control in one pass.
@@ -42,10 +44,11 @@ def facet_counts(df: DataFrame, keys: Sequence[str], choices: Mapping[str, Seque
         if choices[column]:
             passes = F.coalesce(F.col(column).isin(list(choices[column])), F.lit(False))
             failed = failed + F.when(passes, 0).otherwise(1 << bit)
-    shown = [F.sum(F.when(F.col("_failed").bitwiseAND(~(1 << bit)) == 0, 1).otherwise(0)).alias(f"_shown{bit}")
+    each = F.lit(1) if rows is None else F.col("_rows")
+    shown = [F.sum(F.when(F.col("_failed").bitwiseAND(~(1 << bit)) == 0, each).otherwise(0)).alias(f"_shown{bit}")
              for bit in range(len(names))]
     mine = [F.grouping(c).alias(f"_other{bit}") for bit, c in enumerate(names)]
-    grouped = df.select(*keys, *names, failed.alias("_failed")) \
+    grouped = df.select(*keys, *names, failed.alias("_failed"), *([F.col(rows).alias("_rows")] if rows else [])) \
         .groupingSets([[F.col(k) for k in [*keys, c]] for c in names], *keys, *names).agg(*shown, *mine)
     found = F.coalesce(*[F.when(F.col(f"_other{bit}") == 0, F.struct(
         F.lit(c).alias("control"), F.col(c).alias("choice"), F.col(c).isin(list(choices[c])).alias("chosen"),
