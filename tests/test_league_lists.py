@@ -48,3 +48,9 @@ def test_rows_of_all_leagues_stay_where_they_are_made(spark, name):
         assert False in moved_after(getattr(jobs, name)(spark, tables("sf0.001")))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_the_searched_board_is_stored_without_its_repeats(spark, tmp_path):
+    found = jobs.pitcher_column_search(spark, tables("sf0.01"), name="", injury_risk="", owner="", out_dir=str(tmp_path))
+    stored = spark.read.parquet(*map(str, tmp_path.glob("board/*")))
+    assert 2 * stored.count() < found.count() == jobs.pitcher_board(spark, tables("sf0.01")).count()
