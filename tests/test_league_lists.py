@@ -42,6 +42,7 @@ def moved_after(found) -> list[bool]:
     "standings_gain_values",
     "pitcher_panels",
     "board_text_search",
+    "batter_board",
 ])
 def test_rows_of_all_leagues_stay_where_they_are_made(spark, name):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
