@@ -7,7 +7,7 @@ import collections
 import pytest
 
 from rotolake import jobs
-from rotolake.operators import joins
+from rotolake.operators import filters, joins
 from tests.conftest import tables
 
 
@@ -53,6 +53,13 @@ def test_rows_of_all_leagues_stay_where_they_are_made(spark, name):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_choices_are_counted_from_rows_that_stand_for_several(spark):
+    rows = [(1, "x", "p", 3), (1, "y", "p", 2), (1, "y", None, 4)]
+    found = filters.facet_counts(spark.createDataFrame(rows, "k int, a string, b string, n long"), ["k"],
+                                 {"a": ["x"], "b": []}, rows="n").collect()
+    assert {(r.control, r.choice): r.players for r in found} == {("a", "x"): 3, ("a", "y"): 6, ("b", "p"): 3}
+
+
 def test_the_searched_board_is_stored_without_its_repeats(spark, tmp_path):
     found = jobs.pitcher_column_search(spark, tables("sf0.01"), name="", injury_risk="", owner="", out_dir=str(tmp_path))
     stored = spark.read.parquet(*map(str, tmp_path.glob("board/*")))
