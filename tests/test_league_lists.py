@@ -44,6 +44,7 @@ def moved_after(found) -> list[bool]:
     "board_text_search",
     "batter_board",
     "board_sorted_page",
+    "pitcher_board",
 ])
 def test_rows_of_all_leagues_stay_where_they_are_made(spark, name):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
