@@ -45,6 +45,7 @@ def moved_after(found) -> list[bool]:
     "batter_board",
     "board_sorted_page",
     "pitcher_board",
+    "pitcher_board_with_values",
 ])
 def test_rows_of_all_leagues_stay_where_they_are_made(spark, name):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
