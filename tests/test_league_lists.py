@@ -55,6 +55,14 @@ def test_rows_of_all_leagues_stay_where_they_are_made(spark, name):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_players_are_cut_to_the_best_for_each_team_before_rows_move(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert True not in moved_after(jobs.best_pickups(spark, tables("sf0.001")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_choices_are_counted_from_rows_that_stand_for_several(spark):
     rows = [(1, "x", "p", 3), (1, "y", "p", 2), (1, "y", None, 4)]
     found = filters.facet_counts(spark.createDataFrame(rows, "k int, a string, b string, n long"), ["k"],

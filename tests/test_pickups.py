@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections import defaultdict
 from decimal import ROUND_HALF_EVEN, Decimal
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from rotolake import jobs
+from rotolake.operators.additions import best_additions
 from tests.conftest import tables
 from tests.support import table
 
@@ -90,6 +93,46 @@ def test_pickups_match_scoring_every_league_anew(spark, scale):
     assert got and got == expected(spark, tables_dir)
 
 
+def test_players_passed_over_unscored_are_never_among_the_best():
+    draw = np.random.default_rng(3)
+    # Made-up lines, many of them alike, and some without any chance to reach base.
+    lines = [dict(zip(BAT, map(Decimal, map(int, draw.integers(0, high, len(BAT)))))) for high in draw.integers(1, 40, 1500)]
+    league = {name: {c: sum(line[c] for line in lines[i::150]) for c in BAT} for i, name in enumerate("abcdef")}
+    league["e"]["HR"] = None
+
+    def parts(s: dict, one: float) -> tuple[list, list]:
+        on_base, chances = (sum(s[c] for c in names) for names in (["H", "BB", "HBP"], ["AB", "BB", "HBP", "SF"]))
+        return [*[None if s[c] is None else float(s[c]) for c in ("R", "HR", "RBI", "SB")], float(on_base)], \
+            [*[one] * 4, float(chances)]
+
+    def places(name: str) -> list[float]:
+        column = [[line[c] for line in map(lambda s: figures("bat", s), league.values())] for c in range(5)]
+        mine = figures("bat", league[name])
+        return [sum(v < m for v in c if v is not None) + (c.count(m) + 1) / 2 if m is not None else float(len(c))
+                for c, m in zip(column, mine)]
+
+    def lists(rows) -> pa.Array:
+        return pa.array(list(rows), pa.list_(pa.float64()))
+
+    names = [f"{i:04d}" for i in range(len(lines))]
+    teams = pa.table({"league": [1] * 7, "_gone": [None] * 6 + ["0007"],
+                      "_over": lists([*[parts(s, 1.0)[0] for s in league.values()], None]),
+                      "_under": lists([*[parts(s, 1.0)[1] for s in league.values()], None]),
+                      "_figures": lists([*[[None if v is None else float(v) for v in figures("bat", s)]
+                                           for s in league.values()], None]),
+                      "_points": lists([*map(places, league), None])})
+    items = pa.table({"player": names, "_more_over": lists(parts(s, 0.0)[0] for s in lines),
+                      "_more_under": lists(parts(s, 0.0)[1] for s in lines)})
+    at, chosen = best_additions(teams, items, "league", "player", [0, 0, 0, 0, 3], 10)
+    for i, (name, sums) in enumerate(league.items()):
+        def gain(line: dict) -> float:
+            more = {c: None if sums[c] is None else sums[c] + line[c] for c in BAT}
+            return points({**league, name: more}, "bat", name)
+        best = sorted((-gain(line), player) for player, line in enumerate(lines) if player != 7)[:10]
+        kept = set(chosen[at == i].tolist())
+        assert {player for _, player in best} <= kept and len(kept) < 30
+
+
 def test_timeline_keeps_a_corrected_purchase_in_its_place(spark):
     from datetime import datetime
 
