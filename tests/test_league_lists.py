@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 
 import pytest
+from pyspark.sql import functions as F
 
 from rotolake import jobs
 from rotolake.operators import filters, joins
@@ -25,6 +26,16 @@ def test_items_of_every_key_with_their_matches(spark):
     assert collections.Counter(map(tuple, found.select("k", "i", "v").collect())) == want
 
 
+def test_a_league_is_written_where_its_rows_are_made(spark, tmp_path):
+    found = jobs.pitcher_board_build(spark, tables("sf0.01"), out_dir=str(tmp_path))
+    assert found.count() == jobs.pitcher_board(spark, tables("sf0.01")).count()
+    assert max(len(list(league.glob("*.parquet"))) for league in tmp_path.glob("league_id=*")) <= 2
+    keys, items = spark.range(50).toDF("k"), spark.range(40).toDF("i")
+    listed = joins.once_per_key_except(keys, items, keys.select("k", F.lit(3).alias("i")), "k", "i", together=True)
+    rows = listed.select("k", "i", F.spark_partition_id().alias("task")).collect()
+    assert len(rows) == 50 * 39 and len({(r.k, r.task) for r in rows}) == 50
+
+
 def moved_after(found) -> list[bool]:
     """For each join that multiplies players by leagues, whether its rows are sent to other tasks afterwards."""
     above, result = [], []
