@@ -36,6 +36,14 @@ def test_a_league_is_written_where_its_rows_are_made(spark, tmp_path):
     assert len(rows) == 50 * 39 and len({(r.k, r.task) for r in rows}) == 50
 
 
+def test_few_leagues_with_many_players_are_listed_by_many_tasks(spark):
+    """The leagues' figures come from one small task, and the players fit into a broadcast."""
+    leagues = spark.range(0, 50, 1, 1).toDF("k")
+    listed = joins.once_per_key(leagues, spark.range(40).toDF("i").hint("broadcast"))
+    found = listed.groupBy(F.spark_partition_id().alias("task")).agg(F.count(F.lit(1)).alias("rows")).collect()
+    assert sum(r.rows for r in found) == 50 * 40 and max(r.rows for r in found) < 1000
+
+
 def moved_after(found) -> list[bool]:
     """For each join that multiplies players by leagues, whether its rows are sent to other tasks afterwards."""
     above, result = [], []
