@@ -145,7 +145,8 @@ def once_per_key_except(keys: DataFrame, items: DataFrame, taken: DataFrame, key
             .withColumn("_at", F.lit(0))
         told = F.try_element_at("_gone", _place([item], side))
     rows = _meet(keys, items, [item], within, grid, lambda asked: asked.join(
-        gone, (asked[key] == gone["_key"]) & (asked["_column"] == gone["_at"]), "left").drop("_key", "_at"))
+        gone, (asked[key] == gone["_key"]) & (asked["_column"] == gone["_at"]), "left").drop("_key", "_at"),
+        by_item=not together)
     return rows.where(~F.coalesce(F.array_contains(told, F.col(item)), F.lit(False))).drop("_row", "_column", "_gone")
 
 
@@ -188,10 +189,12 @@ def _place(columns: Sequence[str], side: int) -> Column:
 
 
 def _meet(keys: DataFrame, items: DataFrame, dealt_by: Sequence[str], within: Sequence[str], grid: tuple[int, int],
-          prepare: Callable[[DataFrame], DataFrame] = lambda asked: asked) -> DataFrame:
+          prepare: Callable[[DataFrame], DataFrame] = lambda asked: asked, by_item: bool = False) -> DataFrame:
     """Keys and items by cell, in a fixed number of tasks: their own size says little about that of the result.
 
     Both sides are dealt out, since the rows are made wherever the side that is not broadcast lies.
+    With ``by_item``, an item's rows for all keys of its cell follow each other, so that its values
+    come in long runs, which take little time and room in files.
     """
     rows, columns = grid
     every_row, every_column = (F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (rows, columns))
@@ -199,4 +202,4 @@ def _meet(keys: DataFrame, items: DataFrame, dealt_by: Sequence[str], within: Se
     asked = prepare(keys.withColumn("_row", _place(keys.columns, rows)).withColumn("_column", every_column))
     dealt = items.withColumn("_column", _place(dealt_by, columns)).withColumn("_row", every_row)
     asked, dealt = (side.repartition(_tasks(keys), *cell) for side in (asked, dealt))
-    return asked.join(dealt, cell)
+    return dealt.join(asked.hint("shuffle_hash"), cell) if by_item else asked.join(dealt, cell)

@@ -44,6 +44,15 @@ def test_few_leagues_with_many_players_are_listed_by_many_tasks(spark):
     assert sum(r.rows for r in found) == 50 * 40 and max(r.rows for r in found) < 1000
 
 
+def test_a_player_s_rows_for_many_leagues_follow_each_other(spark):
+    """Values that repeat in long runs take almost no room in files."""
+    keys, items = spark.range(500).toDF("k"), spark.range(40).toDF("i")
+    listed = joins.once_per_key_except(keys, items, keys.select("k", F.lit(3).alias("i")), "k", "i")
+    rows = [(r.task, r.i) for r in listed.select("i", F.spark_partition_id().alias("task")).collect()]
+    runs = 1 + sum(a != b for a, b in zip(rows, rows[1:]))
+    assert len(rows) == 500 * 39 and runs <= 39 * joins.grid_side(keys)
+
+
 def moved_after(found) -> list[bool]:
     """For each join that multiplies players by leagues, whether its rows are sent to other tasks afterwards."""
     above, result = [], []
