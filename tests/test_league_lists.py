@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from rotolake import jobs
 from rotolake.operators import filters, joins
+from rotolake.operators.ranking import with_average_ranks
+from rotolake.plans import market
 from tests.conftest import tables
 
 
@@ -91,6 +93,19 @@ def test_players_are_cut_to_the_best_for_each_team_before_rows_move(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_forecast_lines_join_after_players_are_ranked(spark, monkeypatch):
+    """Rows that move to be ranked hold nothing that is the same in every response."""
+    moved = []
+
+    def ranked(rows, *args):
+        moved.append(set(rows.columns))
+        return with_average_ranks(rows, *args)
+
+    monkeypatch.setattr(market, "with_average_ranks", ranked)
+    jobs.forecast_value_lines(spark, tables("sf0.001"))
+    assert [columns & {"player_name", "team", *market.BAT_LINE, *market.PIT_LINE} for columns in moved] == [set()]
+
+
 def test_choices_are_counted_from_rows_that_stand_for_several(spark):
     rows = [(1, "x", "p", 3), (1, "y", "p", 2), (1, "y", None, 4)]
     found = filters.facet_counts(spark.createDataFrame(rows, "k int, a string, b string, n long"), ["k"],
